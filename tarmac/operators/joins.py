@@ -1,0 +1,42 @@
+"""Joins whose small side is broadcast only after a size check.
+
+A broadcast copies one side to every executor, so it is safe only for a
+side whose size is known to be bounded.  These helpers count at most
+``max_rows + 1`` rows of the candidate side (a cheap job on a small input)
+and broadcast it only when it fits; beyond that they fall back to a shuffled
+join, where adaptive execution can still split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is copied to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting past that)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size check passes, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def semi_join_small(left: DataFrame, right: DataFrame, condition: Column, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``left`` with a match in ``right`` (each left row at most once)."""
+    return left.join(maybe_broadcast(right, max_rows), condition, "left_semi")
+
+
+def join_small(
+    left: DataFrame,
+    right: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``left`` with ``right``, broadcasting ``right`` only if it is small."""
+    return left.join(maybe_broadcast(right, max_rows), on, how)
