@@ -47,6 +47,22 @@ def read_text_lines(spark: SparkSession, root: str, with_block: bool = False) ->
     columns.  Large files are split across tasks like any Spark text scan.
     """
     raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    return _lines_of(raw, root, with_block)
+
+
+def read_text_lines_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """``read_text_lines`` as a stream: files newly landed under ``root`` are read once.
+
+    Progress is tracked by the streaming query's checkpoint, so a restarted
+    query neither re-reads nor skips a file.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _lines_of(reader.text(root), root, False)
+
+
+def _lines_of(raw: DataFrame, root: str, with_block: bool) -> DataFrame:
     cols = [
         _relative_file_path(F.col("_metadata.file_path"), root).alias("file_path"),
         _strip_terminator(F.col("value")).alias("value"),
