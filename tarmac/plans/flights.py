@@ -25,6 +25,7 @@ from tarmac.operators import core
 from tarmac.plans.reports import delay_report, skip_first_lines, unusable_lines
 from tarmac.session import fresh_dir
 from tarmac.sources import tables
+from tarmac.sources.text import read_text_lines, write_text_lines
 
 FEEDS = ("feed_east", "feed_west", "feed_partner")
 
@@ -240,3 +241,13 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def audit_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation summary per landed flight file."""
     return audit_files(_lines(spark, tables_dir))
+
+
+# Text sinks.
+
+
+def sink_text_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every flight line as a text line in shard files; returns the folder read back."""
+    out = fresh_dir(spark, "flight_lines_text")
+    write_text_lines(_lines(spark, tables_dir), out, column="line")
+    return read_text_lines(spark, out).select("value")
