@@ -141,3 +141,32 @@ def record_is_valid(record_cols: dict[str, Column], n_fields: Column, expected:
             continue
         ok = ok & record_cols[name].isNotNull()
     return ok
+
+
+# The same rules in DuckDB SQL, for reference queries over the same tables.
+# Lists are 1-based there, so field i is f[i + 1].
+SQL_WHITE_SPACE = r"[ \t\n\r\x0B\f]*"
+SQL_STRICT_INTEGER = (
+    "(CASE WHEN regexp_full_match({0}, '" + SQL_WHITE_SPACE + "[+-]?[0-9]+" + SQL_WHITE_SPACE + "') "
+    "THEN TRY_CAST(regexp_extract({0}, '[+-]?[0-9]+') AS BIGINT) END)"
+)
+
+
+def sql_strict_integer(expr: str) -> str:
+    """DuckDB expression: ``expr`` as a strict integer, else NULL."""
+    return SQL_STRICT_INTEGER.format(expr)
+
+
+def sql_flight_records(source: str, line: str = "line") -> str:
+    """DuckDB query adding f, n_fields, origin, dest, dep_delay, arr_delay, air_time to ``source``."""
+    return (
+        f"SELECT *, len(f) AS n_fields, f[4] AS origin, f[5] AS dest, "
+        f"{sql_strict_integer('f[7]')} AS dep_delay, {sql_strict_integer('f[9]')} AS arr_delay, "
+        f"{sql_strict_integer('f[10]')} AS air_time "
+        f"FROM (SELECT *, string_split({line}, ',') AS f FROM {source})"
+    )
+
+
+def sql_message_records(source: str) -> str:
+    """DuckDB query decoding ``value`` (NULL when not UTF-8) and parsing it as a flight line."""
+    return sql_flight_records(f"(SELECT *, TRY(decode(value)) AS line FROM {source})")

@@ -18,6 +18,8 @@ from tarmac.functions.records import (
     is_late,
     record_is_valid,
     split_fields,
+    sql_flight_records,
+    sql_strict_integer,
     typed_flight_record,
     with_flight_fields,
 )
@@ -251,3 +253,91 @@ def sink_text_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "flight_lines_text")
     write_text_lines(_lines(spark, tables_dir), out, column="line")
     return read_text_lines(spark, out).select("value")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+_RECORDS = sql_flight_records("flight_file_lines")
+
+ORIGIN_AND_DEST_PER_LINE_SQL = f"SELECT line_id, origin, dest FROM ({_RECORDS})"
+
+DEST_DELAY_PAIRS_SQL = f"SELECT line_id, dest AS key, arr_delay AS value FROM ({_RECORDS}) WHERE arr_delay IS NOT NULL"
+
+LINES_FROM_LAX_SQL = f"SELECT line_id, line FROM ({_RECORDS}) WHERE origin = 'LAX'"
+
+LATE_LINES_SQL = f"SELECT line_id, arr_delay FROM ({_RECORDS}) WHERE arr_delay > 0"
+
+FIELDS_PER_LINE_SQL = "SELECT line_id, string_split(line, ',') AS fields FROM flight_file_lines"
+
+TYPED_FIELDS_PER_LINE_SQL = f"SELECT line_id, dest, arr_delay, air_time FROM ({_RECORDS})"
+
+LATE_AIR_TIME_PER_DEST_SQL = f"""
+SELECT dest AS airport, sum(air_time) AS air_minutes FROM ({_RECORDS})
+WHERE arr_delay > 0 AND air_time IS NOT NULL GROUP BY dest
+"""
+
+LATE_COUNT_PER_DEST_SQL = f"SELECT dest AS airport, count(*) AS late_count FROM ({_RECORDS}) WHERE arr_delay > 0 GROUP BY dest"
+
+FEED_LINES_SQL = """
+SELECT file_path, line_no, line FROM flight_file_lines WHERE starts_with(file_path, 'inbound/feed_east/')
+UNION ALL SELECT file_path, line_no, line FROM flight_file_lines WHERE starts_with(file_path, 'inbound/feed_west/')
+UNION ALL SELECT file_path, line_no, line FROM flight_file_lines WHERE starts_with(file_path, 'inbound/feed_partner/')
+"""
+
+_ARRIVALS_DEPARTURES = f"""
+WITH a AS (SELECT dest AS airport, count(*) AS n FROM ({_RECORDS}) WHERE arr_delay > 0 GROUP BY dest),
+d AS (SELECT origin AS airport, count(*) AS n FROM ({_RECORDS}) WHERE dep_delay > 0 GROUP BY origin)
+SELECT coalesce(a.airport, d.airport) AS airport, a.n AS arrivals, d.n AS departures
+FROM a FULL OUTER JOIN d ON a.airport IS NOT DISTINCT FROM d.airport
+"""
+
+ARRIVALS_DEPARTURES_LISTS_SQL = f"""
+SELECT airport,
+  CASE WHEN arrivals IS NULL THEN []::BIGINT[] ELSE [arrivals] END AS arrivals,
+  CASE WHEN departures IS NULL THEN []::BIGINT[] ELSE [departures] END AS departures
+FROM ({_ARRIVALS_DEPARTURES})
+"""
+
+ARRIVALS_DEPARTURES_FIRST_SQL = f"SELECT airport, arrivals, departures FROM ({_ARRIVALS_DEPARTURES})"
+
+_REPORT = sql_flight_records("(SELECT * FROM flight_file_lines WHERE line_no > 1)")
+
+NESTED_REPORT_SQL = f"""
+SELECT dest AS airport, {{'Qtd_Atrasos': [count(*)], 'Tempo_Atrasos': [sum(arr_delay)::BIGINT]}} AS lista
+FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+FLATTENED_REPORT_SQL = f"""
+SELECT dest AS airport, [count(*)] AS lista_Qtd_Atrasos, [sum(arr_delay)::BIGINT] AS lista_Tempo_Atrasos
+FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+_DATE_OK = "(regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(f[1] AS DATE) IS NOT NULL)"
+_INTS_OK = " AND ".join(f"{sql_strict_integer(f'f[{i}]')} IS NOT NULL" for i in (2, 3, 6, 7, 8, 9, 10, 11, 12))
+_CLASSIFIED = f"""
+SELECT *, CASE WHEN len(f) < 12 THEN 'too_few_fields' WHEN len(f) > 12 THEN 'too_many_fields'
+  WHEN NOT ({_DATE_OK} AND {_INTS_OK}) THEN 'bad_value' END AS reason
+FROM (SELECT *, string_split(line, ',') AS f FROM flight_file_lines)
+"""
+
+TYPED_FLIGHT_RECORDS_SQL = f"""
+SELECT line_id, file_path, line_no, CAST(f[1] AS DATE) AS flight_date,
+  {sql_strict_integer('f[2]')} AS airline_id, {sql_strict_integer('f[3]')} AS flight_number,
+  f[4] AS origin, f[5] AS dest, {sql_strict_integer('f[6]')} AS dep_time, {sql_strict_integer('f[7]')} AS dep_delay,
+  {sql_strict_integer('f[8]')} AS arr_time, {sql_strict_integer('f[9]')} AS arr_delay,
+  {sql_strict_integer('f[10]')} AS air_time, {sql_strict_integer('f[11]')} AS distance, {sql_strict_integer('f[12]')} AS row_id
+FROM ({_CLASSIFIED}) WHERE reason IS NULL
+"""
+
+REJECTED_FLIGHT_LINES_SQL = f"SELECT line_id, file_path, line_no, line, reason FROM ({_CLASSIFIED}) WHERE reason IS NOT NULL"
+
+FILE_AUDIT_SQL = f"""
+SELECT file_path, any_value(landed_at) AS landed_at, count(*) AS total_lines,
+  count(*) FILTER (WHERE regexp_full_match(line, '[ \t\n\r\x0B\f]*')) AS blank_lines,
+  count(*) FILTER (WHERE arr_delay IS NOT NULL) AS usable_lines,
+  count(*) FILTER (WHERE arr_delay > 0) AS late_lines,
+  bool_or(line_no = 1 AND arr_delay IS NOT NULL) AS first_line_usable
+FROM ({_RECORDS}) GROUP BY file_path
+"""
+
+FLIGHT_LINES_AS_TEXT_SQL = "SELECT regexp_replace(line, '\r$', '') AS value FROM flight_file_lines"

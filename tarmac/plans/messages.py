@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.records import decode_utf8, is_late, split_fields, with_flight_fields
+from tarmac.functions.records import decode_utf8, is_late, split_fields, sql_message_records, with_flight_fields
 from tarmac.session import fresh_dir
 from tarmac.sources import tables
 
@@ -28,10 +28,33 @@ def message_records(messages: DataFrame) -> DataFrame:
     return with_flight_fields(messages.withColumn("line", decode_utf8("value")))
 
 
+def delivery_order() -> F.Column:
+    """Order of a message's deliveries: earliest received, then lowest attempt."""
+    return F.struct("received_time", "delivery_attempt")
+
+
+def first_delivery(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Per message_id, ``columns`` as carried by its first delivery.
+
+    The first delivery is the earliest received one (then the lowest
+    attempt).  Adds ``first_received`` and ``deliveries``.  Only the named
+    columns cross the shuffle, so parse before calling this.
+    """
+    return records.groupBy("message_id").agg(
+        F.min_by(F.struct(*columns), delivery_order()).alias("first"),
+        F.min("received_time").alias("first_received"),
+        F.count(F.lit(1)).alias("deliveries"),
+    ).select("message_id", "first_received", "deliveries", *[F.col(f"first.{c}").alias(c) for c in columns])
+
+
 def late_message_keys(messages: DataFrame) -> DataFrame:
-    """Late, usable messages, one per message_id: ``message_id, dest, arr_delay``."""
-    late = message_records(messages).where(is_late("arr_delay"))
-    return late.select("message_id", "dest", "arr_delay").dropDuplicates(["message_id"])
+    """Late messages, judged on their first delivery: ``message_id, dest, arr_delay``.
+
+    Parsing runs before the shuffle on message_id, so only narrow columns
+    (never payloads) move.
+    """
+    firsts = first_delivery(message_records(messages), ["dest", "arr_delay"])
+    return firsts.where(is_late("arr_delay")).select("message_id", "dest", "arr_delay")
 
 
 def message_problem(records: DataFrame) -> F.Column:
@@ -44,24 +67,28 @@ def message_problem(records: DataFrame) -> F.Column:
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
-    """Messages that cannot be used, once per message_id, with the first matching reason.
+    """Messages whose first delivery cannot be used, once each, with the reason.
 
-    Reasons: ``null_value``, ``not_utf8`` and ``unusable`` (fewer than nine
-    fields or a non-integer field 8).
+    Reasons, first match wins: ``null_value``, ``not_utf8`` and ``unusable``
+    (fewer than nine fields or a non-integer field 8).  Only the narrow
+    first-delivery key of every delivery is shuffled; payloads move only for
+    the (few) bad deliveries, which are matched back to their message.
     """
-    records = message_records(messages)
-    bad = records.select("message_id", "publish_time", "value", message_problem(records).alias("reason"))
-    return bad.where(F.col("reason").isNotNull()).dropDuplicates(["message_id"])
+    parsed = message_records(messages)
+    records = parsed.select(
+        "message_id", "publish_time", "received_time", "delivery_attempt", "value", message_problem(parsed).alias("reason")
+    )
+    firsts = first_delivery(records, ["received_time", "delivery_attempt", "reason"]).drop("first_received", "deliveries")
+    bad_firsts = firsts.where(F.col("reason").isNotNull()).drop("reason")
+    bad = records.where(F.col("reason").isNotNull())
+    matched = bad.join(bad_firsts, ["message_id", "received_time", "delivery_attempt"], "left_semi")
+    return matched.select("message_id", "publish_time", "value", "reason").dropDuplicates(["message_id"])
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message_id with its first arrival and number of deliveries."""
-    return messages.groupBy("message_id").agg(
-        F.any_value("publish_time").alias("publish_time"),
-        F.any_value("value").alias("value"),
-        F.min("received_time").alias("first_received"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
+    """One row per message_id: its first delivery's publish_time and value, first arrival and deliveries."""
+    firsts = first_delivery(messages, ["publish_time", "value"])
+    return firsts.select("message_id", "publish_time", "value", "first_received", "deliveries")
 
 
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,3 +129,27 @@ def run_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded, rejected = decode_messages(tables.flight_messages(spark, tables_dir))
     rejected.write.parquet(f"{out}/quarantine")
     return decoded
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+# First delivery of each message: earliest received, then lowest attempt.
+FIRST_DELIVERIES_SQL = (
+    "(SELECT message_id, arg_min_null(publish_time, (received_time, delivery_attempt)) AS publish_time, "
+    "arg_min_null(value, (received_time, delivery_attempt)) AS value, min(received_time) AS first_received, "
+    "count(*) AS deliveries FROM flight_messages GROUP BY message_id)"
+)
+_FIRSTS = FIRST_DELIVERIES_SQL
+
+UNUSABLE_MESSAGES_SQL = f"""
+SELECT message_id, publish_time, value, CASE WHEN value IS NULL THEN 'null_value'
+  WHEN line IS NULL THEN 'not_utf8' ELSE 'unusable' END AS reason
+FROM ({sql_message_records(_FIRSTS)}) WHERE arr_delay IS NULL
+"""
+
+MESSAGES_WITH_DELIVERIES_SQL = f"SELECT message_id, publish_time, value, first_received, deliveries FROM {FIRST_DELIVERIES_SQL}"
+
+DECODED_FIELDS_SQL = """
+SELECT message_id, delivery_attempt, string_split(TRY(decode(value)), ',') AS fields
+FROM flight_messages WHERE TRY(decode(value)) IS NOT NULL
+"""

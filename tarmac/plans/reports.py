@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import render
-from tarmac.functions.records import is_late, with_flight_fields
-from tarmac.plans.messages import late_message_keys, quarantine_messages
+from tarmac.functions.records import is_late, sql_flight_records, sql_message_records, with_flight_fields
+from tarmac.plans.messages import FIRST_DELIVERIES_SQL, late_message_keys, quarantine_messages
 from tarmac.session import fresh_dir, fresh_table_name
 from tarmac.sources import tables
 from tarmac.sources.text import write_text_lines
@@ -179,3 +179,52 @@ def report_delay_backfill_union(spark: SparkSession, tables_dir: str) -> DataFra
     from_files = lines.where(is_late("arr_delay")).select("dest", "arr_delay")
     from_topic = late_message_keys(messages).select("dest", "arr_delay")
     return delay_report(from_files.unionByName(from_topic))
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+_LATE_FROM_LINES = sql_flight_records("flight_file_lines")
+_LATE_FROM_LINES_SKIP = sql_flight_records("(SELECT * FROM flight_file_lines WHERE line_no > 1)")
+_FIRST_DELIVERIES = FIRST_DELIVERIES_SQL
+
+LATE_ARRIVALS_SKIP_FIRST_LINE_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay) AS delay_minutes
+FROM ({_LATE_FROM_LINES_SKIP}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+LATE_AIR_TIME_SKIP_FIRST_LINE_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(air_time) AS air_minutes
+FROM ({_LATE_FROM_LINES_SKIP}) WHERE arr_delay > 0 AND air_time IS NOT NULL GROUP BY dest
+"""
+
+LATE_ARRIVALS_ALL_LINES_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay) AS delay_minutes
+FROM ({_LATE_FROM_LINES}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+LATE_ARRIVALS_FROM_LAX_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay) AS delay_minutes
+FROM ({_LATE_FROM_LINES}) WHERE arr_delay > 0 AND origin = 'LAX' GROUP BY dest
+"""
+
+DELAY_TABLE_ROWS_SQL = f"""
+SELECT dest AS airport, count(*) AS lista_Qtd_Atrasos, sum(arr_delay) AS lista_Tempo_Atrasos
+FROM ({_LATE_FROM_LINES_SKIP}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+DELAY_TABLE_APPENDED_TWICE_SQL = f"""
+SELECT * FROM ({DELAY_TABLE_ROWS_SQL}) UNION ALL SELECT * FROM ({DELAY_TABLE_ROWS_SQL})
+"""
+
+LATE_ARRIVALS_FROM_MESSAGES_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay) AS delay_minutes
+FROM ({sql_message_records(_FIRST_DELIVERIES)}) WHERE arr_delay > 0 GROUP BY dest
+"""
+
+LATE_ARRIVALS_FROM_FILES_AND_MESSAGES_SQL = f"""
+SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay) AS delay_minutes FROM (
+  SELECT dest, arr_delay FROM ({_LATE_FROM_LINES}) WHERE arr_delay > 0
+  UNION ALL
+  SELECT dest, arr_delay FROM ({sql_message_records(_FIRST_DELIVERIES)}) WHERE arr_delay > 0
+) GROUP BY dest
+"""

@@ -98,3 +98,34 @@ def tokenize_files(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     pieces = lines.select(F.explode(F.split("value", " ", -1)).alias("value"))
     write_text_lines(pieces, output_dir)
     return read_text_lines(spark, output_dir).select("value")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+TOKENS_SQL = """
+SELECT line_id, CAST(i - 1 AS INTEGER) AS position, token FROM (
+  SELECT line_id, unnest(string_split(line, ' ')) AS token, generate_subscripts(string_split(line, ' '), 1) AS i
+  FROM text_lines)
+"""
+
+NUMBER_WORD_TOKENS_SQL = f"""
+SELECT t.* FROM ({TOKENS_SQL}) t
+WHERE t.token IN (SELECT word FROM keyword_lists WHERE list_name = 'numbers' AND word IS NOT NULL)
+"""
+
+DEFAULT_WORD_TOKENS_SQL = f"""
+SELECT t.* FROM ({TOKENS_SQL}) t
+WHERE t.token IN (SELECT word FROM keyword_lists WHERE list_name = 'default' AND word IS NOT NULL)
+"""
+
+TOKEN_COUNTS_SQL = f"SELECT token, count(*) AS occurrences FROM ({TOKENS_SQL}) GROUP BY token"
+
+NUMBER_WORD_COUNTS_SQL = f"""
+SELECT w.word, coalesce(c.occurrences, 0)::BIGINT AS occurrences
+FROM (SELECT DISTINCT word FROM keyword_lists WHERE list_name = 'numbers' AND word IS NOT NULL) w
+LEFT JOIN ({TOKEN_COUNTS_SQL}) c ON c.token = w.word
+"""
+
+TOKEN_LINES_SQL = """
+SELECT unnest(string_split(regexp_replace(line, '\\r$', ''), ' ')) AS value FROM text_lines
+"""

@@ -18,8 +18,10 @@ keep some messages this rule drops.  So the stream runs through
   suffix minimum over slide-aligned buckets of publish time, computed in
   blocks (a per-block window plus a small cross-block pass), so no step
   sorts or collects the whole batch in one task.
+* A message counts as its first delivery says (earliest received, then
+  lowest attempt); later deliveries never count again.
 * Across batches the job carries three things under its state folder: the
-  watermark so far, the open windows' partial counts, and the ids of late
+  watermark so far, the open windows' partial counts, and the ids of
   messages whose windows may still be open (so a redelivery in a later
   batch is not counted twice).  That id set is pruned as the watermark
   passes, so state stays proportional to the open windows.
@@ -39,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.records import decode_utf8, is_late, with_flight_fields
+from tarmac.functions.records import decode_utf8, with_flight_fields
 from tarmac.operators.joins import join_small
 
 MICROS = 1_000_000
@@ -81,27 +83,26 @@ def _micros(ts: str) -> F.Column:
     return F.unix_micros(F.col(ts))
 
 
-def late_first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Late messages of a batch, one per message_id, at their first arrival.
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Every message of a batch at its first delivery, parsed.
 
-    Columns: message_id, p (publish, µs), a (first arrival, µs), airport,
-    delay.  Parsing runs before the shuffle on message_id, so only late
-    messages' narrow columns move.
+    Columns: message_id, a (first arrival, µs), p (publish, µs), airport and
+    delay (null unless field 8 is an integer).  Parsing runs before the
+    shuffle on message_id, so only narrow columns move, never payloads.
     """
     parsed = with_flight_fields(deliveries.withColumn("line", decode_utf8("value")))
-    late = parsed.where(is_late("arr_delay")).select(
+    narrow = parsed.select(
         "message_id",
+        "delivery_attempt",
         _micros("publish_time").alias("p"),
         _micros("received_time").alias("r"),
         F.col("dest").alias("airport"),
         F.col("arr_delay").alias("delay"),
     )
-    return late.groupBy("message_id").agg(
-        F.min("r").alias("a"),
-        F.any_value("p").alias("p"),
-        F.any_value("airport").alias("airport"),
-        F.any_value("delay").alias("delay"),
+    firsts = narrow.groupBy("message_id").agg(
+        F.min_by(F.struct("r", "delivery_attempt", "p", "airport", "delay"), F.struct("r", "delivery_attempt")).alias("f"),
     )
+    return firsts.select("message_id", F.col("f.r").alias("a"), "f.delivery_attempt", "f.p", "f.airport", "f.delay")
 
 
 def message_windows(late: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -139,25 +140,31 @@ def earliest_arrival_from(deliveries: DataFrame, end_buckets: DataFrame, spec: W
     return suffix.dropDuplicates(["end_bucket"])
 
 
-def kept_partials(deliveries: DataFrame, seen: DataFrame | None, watermark_us: int, spec: WindowSpec) -> tuple[DataFrame, DataFrame]:
+def kept_partials(
+    deliveries: DataFrame, seen: DataFrame | None, watermark_us: int, spec: WindowSpec, drop_late: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Partial window counts of one batch, after the per-arrival drop rule.
 
-    Returns ``(partials, late)``: partials has end_bucket, airport,
-    delay_count, delay_minutes; late is the batch's late first deliveries
-    not seen in earlier batches (for the seen-id state).
+    Returns ``(partials, firsts)``: partials has end_bucket, airport,
+    delay_count, delay_minutes; firsts holds ``message_id, p`` of the
+    messages first delivered in this batch (for the seen-id state).
     """
-    late = late_first_deliveries(deliveries)
+    firsts = first_deliveries(deliveries)
     if seen is not None:
-        late = late.join(seen.select("message_id"), "message_id", "left_anti")
+        firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
+    late = firsts.where(F.col("delay") > 0)
     windows = message_windows(late, spec)
-    bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), spec)
-    joined = join_small(windows, bounds, "end_bucket", "left")
-    end_us = F.col("end_bucket") * F.lit(spec.slide_us)
-    kept = joined.where((end_us > F.lit(watermark_us)) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after"))))
-    partials = kept.groupBy("end_bucket", "airport").agg(
+    if drop_late:
+        bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), spec)
+        joined = join_small(windows, bounds, "end_bucket", "left")
+        end_us = F.col("end_bucket") * F.lit(spec.slide_us)
+        windows = joined.where(
+            (end_us > F.lit(watermark_us)) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
+        )
+    partials = windows.groupBy("end_bucket", "airport").agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_minutes")
     )
-    return partials, late.select("message_id", "p")
+    return partials, firsts.select("message_id", "p")
 
 
 def with_window_bounds(windows: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -172,19 +179,18 @@ def with_window_bounds(windows: DataFrame, spec: WindowSpec) -> DataFrame:
     )
 
 
-class ArrivalWatermarkReport:
-    """State and output handling of the per-arrival watermark report.
+class BatchStateLog:
+    """Versioned state of a ``foreachBatch`` job under one folder.
 
-    ``emit(rows, batch_id)`` receives the finished windows of a batch
-    (window_start, window_end, airport, delay_count, delay_minutes) and must
-    write them idempotently for that batch id.
+    Each batch writes its state under ``<kind>/batch=<id>`` with overwrite,
+    then appends ``(batch_id, watermark)`` to ``log``; the newest log entry
+    before a batch names the state it starts from.  A batch re-run after a
+    failure starts from the same state and rewrites the same files.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, spec: WindowSpec, emit: Callable[[DataFrame, int], None]):
+    def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.spec = spec
-        self.emit = emit
 
     # State folders.
     def _path(self, kind: str, batch_id: int) -> str:
@@ -211,34 +217,68 @@ class ArrivalWatermarkReport:
             return None
         return self.spark.read.schema(schema).parquet(self._path(kind, batch_id))
 
+    def _log_entry(self, batch_id: int, watermark: int) -> None:
+        entry = self.spark.createDataFrame([(batch_id, watermark)], "batch_id bigint, watermark bigint")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/log")
+
+
+
+class ArrivalWatermarkReport(BatchStateLog):
+    """State and output handling of the per-arrival watermark report.
+
+    ``emit(rows, batch_id)`` receives the finished windows of a batch
+    (window_start, window_end, airport, delay_count, delay_minutes) and must
+    write them idempotently for that batch id.
+
+    With ``drop_late=False`` nothing is dropped: every message counts
+    whatever its arrival, windows stay open until ``flush``, and the seen-id
+    state keeps every message id (it cannot be pruned without a bound on
+    redelivery delay).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        spec: WindowSpec,
+        emit: Callable[[DataFrame, int], None],
+        drop_late: bool = True,
+    ):
+        super().__init__(spark, state_dir)
+        self.spec = spec
+        self.emit = emit
+        self.drop_late = drop_late
+
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of deliveries (``foreachBatch`` callback)."""
-        deliveries = deliveries.select("message_id", "publish_time", "received_time", "value").persist()
+        deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
         try:
             prev_id, watermark = self._previous(batch_id)
             seen = self._state("seen", prev_id, "message_id bigint, p bigint")
             open_prev = self._state("open", prev_id, "end_bucket bigint, airport string, delay_count bigint, delay_minutes bigint")
-            partials, late = kept_partials(deliveries, seen, watermark, self.spec)
+            partials, firsts = kept_partials(deliveries, seen, watermark, self.spec, self.drop_late)
             batch_max = deliveries.agg(F.max(_micros("publish_time")).alias("m")).first()["m"]
             new_watermark = max(watermark, batch_max) if batch_max is not None else watermark
             merged = partials if open_prev is None else open_prev.unionByName(partials)
             windows = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
-            self._commit(windows, seen, late, new_watermark, batch_id)
+            self._commit(windows, seen, firsts, new_watermark, batch_id)
         finally:
             deliveries.unpersist()
 
-    def _commit(self, windows: DataFrame, seen: DataFrame | None, late: DataFrame, watermark: int, batch_id: int) -> None:
+    def _commit(self, windows: DataFrame, seen: DataFrame | None, firsts: DataFrame, watermark: int, batch_id: int) -> None:
         end_us = F.col("end_bucket") * F.lit(self.spec.slide_us)
+        final = watermark == END_OF_INPUT or self.drop_late
+        closes = end_us <= F.lit(watermark) if final else F.lit(False)
         windows = windows.checkpoint()
-        self.emit(with_window_bounds(windows.where(end_us <= F.lit(watermark)), self.spec), batch_id)
-        windows.where(end_us > F.lit(watermark)).write.mode("overwrite").parquet(self._path("open", batch_id))
-        ids = late if seen is None else seen.unionByName(late)
-        horizon = F.col("p") + F.lit(self.spec.length_us) > F.lit(watermark)
-        ids.where(horizon).write.mode("overwrite").parquet(self._path("seen", batch_id))
-        entry = self.spark.createDataFrame([(batch_id, watermark)], "batch_id bigint, watermark bigint")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/log")
+        self.emit(with_window_bounds(windows.where(closes), self.spec), batch_id)
+        windows.where(~closes).write.mode("overwrite").parquet(self._path("open", batch_id))
+        ids = firsts if seen is None else seen.unionByName(firsts)
+        if self.drop_late:
+            ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(watermark))
+        ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
+        self._log_entry(batch_id, watermark)
 
     def flush(self) -> None:
         """Emit every window still open: the input has ended."""
@@ -264,3 +304,38 @@ def start_report(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+class LateFlightRelay(BatchStateLog):
+    """Relay every late-flight message once, its payload unchanged.
+
+    Lateness is judged on a message's first delivery; the ids of messages
+    already seen are kept so a later redelivery is never relayed again.
+    ``publish(rows, batch_id)`` receives ``message_id, value`` rows and must
+    write them idempotently for that batch id.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, publish: Callable[[DataFrame, int], None]):
+        super().__init__(spark, state_dir)
+        self.publish = publish
+
+    def process(self, deliveries: DataFrame, batch_id: int) -> None:
+        deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
+        try:
+            prev_id, _ = self._previous(batch_id)
+            seen = self._state("seen", prev_id, "message_id bigint, p bigint")
+            firsts = first_deliveries(deliveries)
+            if seen is not None:
+                firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
+            firsts = firsts.checkpoint()
+            late = firsts.where(F.col("delay") > 0).select(
+                "message_id", F.timestamp_micros("a").alias("received_time"), "delivery_attempt"
+            )
+            payloads = deliveries.join(late, ["message_id", "received_time", "delivery_attempt"], "left_semi")
+            self.publish(payloads.select("message_id", "value").dropDuplicates(["message_id"]), batch_id)
+            ids = firsts.select("message_id", "p")
+            ids = ids if seen is None else seen.unionByName(ids)
+            ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
+            self._log_entry(batch_id, NO_WATERMARK)
+        finally:
+            deliveries.unpersist()

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import render
-from tarmac.plans.messages import message_records, quarantine_messages
+from tarmac.functions.records import sql_message_records
+from tarmac.plans.messages import quarantine_messages
 from tarmac.session import fresh_dir
 from tarmac.sources import topic
 from tarmac.sources.tables import flight_file_lines
-from tarmac.streaming import arrival, windows
+from tarmac.streaming import arrival
 
 ARCHIVE_FILE = "flight_messages.parquet"
 
@@ -34,6 +35,25 @@ def delivery_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     )
 
 
+def _batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that overwrites the batch's own folder (idempotent)."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        shape(rows).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
+def _published(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.current_timestamp().alias("publish_time"))
+
+
+def _run_to_end(deliveries: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Run ``process`` on every micro-batch of the available input, then stop."""
+    query = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    query.trigger(availableNow=True).start().awaitTermination()
+
+
 # Pass-through jobs: source, sink, drain, relay.
 
 
@@ -57,67 +77,62 @@ def drain_topic(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFra
     return spark.read.parquet(f"{out}/table")
 
 
-def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str, lateness: str | None = None) -> DataFrame:
+def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Relay each late-flight message once, payload unchanged; unusable ones go to quarantine."""
-    records = message_records(deliveries)
-    late = records.where(F.col("arr_delay") > 0).select("message_id", "publish_time", "value")
-    if lateness is None:
-        late = late.dropDuplicates(["message_id"])
-    else:
-        late = late.withWatermark("publish_time", lateness).dropDuplicatesWithinWatermark(["message_id"])
-    query = topic.publish_stream(late, f"{out}/topic", f"{out}/checkpoint", keep=("message_id",))
-    bad = records.where(F.col("arr_delay").isNull())
-    side = topic.drain(
-        bad.select("message_id", "publish_time", "received_time", "value"), f"{out}/quarantine", f"{out}/quarantine_checkpoint"
-    )
-    query.awaitTermination()
-    side.awaitTermination()
-    return topic.read_topic(spark, f"{out}/topic").select("message_id", "value")
-
+    relay = arrival.LateFlightRelay(spark, f"{out}/state", _batch_writer(f"{out}/topic", _published))
+    quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
 
-# Windowed aggregates without drops.
+    def process(batch: DataFrame, batch_id: int) -> None:
+        quarantine(batch, batch_id)
+        relay.process(batch, batch_id)
 
+    _run_to_end(deliveries, f"{out}/checkpoint", process)
+    return topic.read_topic(spark, f"{out}/topic").select("message_id", "value")
 
-def _changelog_run(spark: SparkSession, aggregate: DataFrame, out: str, schema: str) -> DataFrame:
-    windows.start_changelog(aggregate, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
-    return windows.latest_rows(spark, f"{out}/changelog", ["window_start", "airport"], schema)
 
+# Windowed aggregates without drops: every message counts whatever its arrival.
 
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, airport string, delay_count bigint, delay_minutes bigint"
-COGROUP_SCHEMA = (
-    "window_start timestamp, window_end timestamp, airport string, Qtd_Atrasos array<bigint>, Tempo_Atrasos array<bigint>"
-)
+
+
+def _windowed_totals(spark: SparkSession, deliveries: DataFrame, out: str, spec: arrival.WindowSpec) -> DataFrame:
+    sink = f"{out}/table"
+    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, lambda rows: rows), drop_late=False)
+    _run_to_end(deliveries, f"{out}/checkpoint", report.process)
+    report.flush()
+    return spark.read.schema(f"{TOTALS_SCHEMA}, batch int").parquet(sink).drop("batch")
 
 
 def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Late flights per 5-second window and airport (count and minutes)."""
-    totals = windows.windowed_late_totals(windows.late_flights(deliveries), "5 seconds")
-    rows = _changelog_run(spark, totals, out, TOTALS_SCHEMA)
-    return rows.select("window_start", "window_end", "airport", "delay_count", "delay_minutes")
+    return _windowed_totals(spark, deliveries, out, arrival.TUMBLING_5S)
 
 
 def sliding_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Late flights per 10-second window every 5 seconds and airport."""
-    totals = windows.windowed_late_totals(windows.late_flights(deliveries), "10 seconds", "5 seconds")
-    rows = _changelog_run(spark, totals, out, TOTALS_SCHEMA)
-    return rows.select("window_start", "window_end", "airport", "delay_count", "delay_minutes")
+    return _windowed_totals(spark, deliveries, out, arrival.SLIDING_10S_EVERY_5S)
 
 
 def cogrouped_windows(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
-    """Count and sum branches co-grouped per 5-second window and airport."""
-    grouped = windows.windowed_cogroup(windows.late_flights(deliveries), "5 seconds")
-    rows = _changelog_run(spark, grouped, out, COGROUP_SCHEMA)
-    return rows.select("window_start", "window_end", "airport", "Qtd_Atrasos", "Tempo_Atrasos")
+    """Count and sum branches co-grouped per 5-second window and airport.
+
+    Both branches are per-window aggregates of the same late flights, so
+    they come from one aggregation; each value is then wrapped in its
+    one-element list, as co-grouping the two branches would.
+    """
+    totals = tumbling_totals(spark, deliveries, out)
+    return totals.select(
+        "window_start",
+        "window_end",
+        "airport",
+        F.array("delay_count").alias("Qtd_Atrasos"),
+        F.array("delay_minutes").alias("Tempo_Atrasos"),
+    )
 
 
 # Windowed reports with the per-arrival watermark.
 
 
-def _batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    def write(rows: DataFrame, batch_id: int) -> None:
-        shape(rows).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
 
 
 def _as_messages(rows: DataFrame) -> DataFrame:
@@ -141,14 +156,13 @@ def watermarked_report(
     sink = f"{out}/topic" if publish else f"{out}/table"
     shape = _as_messages if publish else (lambda rows: rows)
     report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, shape))
-    quarantine = _batch_writer(f"{out}/quarantine", lambda rows: quarantine_messages(rows))
+    quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         quarantine(batch, batch_id)
         report.process(batch, batch_id)
 
-    query = deliveries.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(process)
-    query.trigger(availableNow=True).start().awaitTermination()
+    _run_to_end(deliveries, f"{out}/checkpoint", process)
     report.flush()
     columns = ["window_start", "window_end", "airport", "delay_count", "delay_minutes"]
     if publish:
@@ -216,3 +230,55 @@ def publish_table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     payloads = lines.select(F.encode(F.concat(F.col("line"), F.lit("\n")), "UTF-8").alias("value"))
     topic.publish(payloads, out)
     return topic.read_topic(spark, out).select("publish_time", "value")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+DELIVERIES_SQL = "SELECT message_id, publish_time, received_time, delivery_attempt, value FROM flight_messages"
+
+DELIVERED_PAYLOADS_SQL = "SELECT message_id, publish_time, value FROM flight_messages"
+
+NON_NULL_PAYLOADS_SQL = "SELECT value FROM flight_messages WHERE value IS NOT NULL"
+
+_FIRSTS = (
+    "(SELECT message_id, min(epoch_us(received_time)) AS a, "
+    "arg_min_null(epoch_us(publish_time), (received_time, delivery_attempt)) AS p, "
+    "arg_min_null(value, (received_time, delivery_attempt)) AS value FROM flight_messages GROUP BY message_id)"
+)
+_LATE = f"(SELECT message_id, a, p, value, dest AS airport, arr_delay AS delay FROM ({sql_message_records(_FIRSTS)}) WHERE arr_delay > 0)"
+
+LATE_MESSAGES_SQL = f"SELECT message_id, value FROM {_LATE}"
+
+# Watermark at each arrival instant: the largest publish time that arrived strictly earlier.
+_WATERMARKS = """
+(SELECT DISTINCT r, max(p) OVER (ORDER BY r RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+ FROM (SELECT epoch_us(received_time) AS r, epoch_us(publish_time) AS p FROM flight_messages))
+"""
+
+
+def _windows_sql(length_s: int, slide_s: int, drop_late: bool) -> str:
+    per = length_s // slide_s
+    slide_us, length_us = slide_s * 1_000_000, length_s * 1_000_000
+    wins = f"(SELECT l.*, (l.p // {slide_us} + k) * {slide_us} AS end_us FROM {_LATE} l, range(1, {per + 1}) t(k))"
+    kept = f"(SELECT x.* FROM {wins} x JOIN {_WATERMARKS} m ON m.r = x.a WHERE m.w IS NULL OR x.end_us > m.w)"
+    source = kept if drop_late else wins
+    return f"""
+SELECT make_timestamp(end_us - {length_us}) AS window_start, make_timestamp(end_us) AS window_end, airport,
+  count(*) AS delay_count, sum(delay)::BIGINT AS delay_minutes
+FROM {source} GROUP BY end_us, airport
+"""
+
+
+LATE_MINUTES_PER_5S_WINDOW_SQL = (
+    "SELECT window_start, window_end, airport, delay_minutes FROM (" + _windows_sql(5, 5, False) + ")"
+)
+LATE_COUNT_PER_10S_WINDOW_EVERY_5S_SQL = (
+    "SELECT window_start, window_end, airport, delay_count FROM (" + _windows_sql(10, 5, False) + ")"
+)
+LATE_LISTS_PER_5S_WINDOW_SQL = (
+    "SELECT window_start, window_end, airport, [delay_count] AS Qtd_Atrasos, [delay_minutes] AS Tempo_Atrasos FROM ("
+    + _windows_sql(5, 5, False)
+    + ")"
+)
+KEPT_LATE_PER_5S_WINDOW_SQL = _windows_sql(5, 5, True)
+KEPT_LATE_PER_10S_WINDOW_EVERY_5S_SQL = _windows_sql(10, 5, True)
