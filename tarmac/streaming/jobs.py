@@ -95,22 +95,25 @@ def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) ->
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, airport string, delay_count bigint, delay_minutes bigint"
 
 
-def _windowed_totals(spark: SparkSession, deliveries: DataFrame, out: str, spec: arrival.WindowSpec) -> DataFrame:
+def _windowed_totals(
+    spark: SparkSession, deliveries: DataFrame, out: str, spec: arrival.WindowSpec, finish: bool = True
+) -> DataFrame:
     sink = f"{out}/table"
     report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, lambda rows: rows), drop_late=False)
     _run_to_end(deliveries, f"{out}/checkpoint", report.process)
-    report.flush()
+    if finish:
+        report.flush()
     return spark.read.schema(f"{TOTALS_SCHEMA}, batch int").parquet(sink).drop("batch")
 
 
-def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
+def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str, finish: bool = True) -> DataFrame:
     """Late flights per 5-second window and airport (count and minutes)."""
-    return _windowed_totals(spark, deliveries, out, arrival.TUMBLING_5S)
+    return _windowed_totals(spark, deliveries, out, arrival.TUMBLING_5S, finish)
 
 
-def sliding_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
+def sliding_totals(spark: SparkSession, deliveries: DataFrame, out: str, finish: bool = True) -> DataFrame:
     """Late flights per 10-second window every 5 seconds and airport."""
-    return _windowed_totals(spark, deliveries, out, arrival.SLIDING_10S_EVERY_5S)
+    return _windowed_totals(spark, deliveries, out, arrival.SLIDING_10S_EVERY_5S, finish)
 
 
 def cogrouped_windows(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
@@ -146,12 +149,15 @@ def watermarked_report(
     out: str,
     spec: arrival.WindowSpec,
     publish: bool,
+    finish: bool = True,
 ) -> DataFrame:
-    """Run the per-arrival watermark report to the end of the input.
+    """Run the per-arrival watermark report over the available input.
 
     With ``publish`` the finished windows go to an output topic as rendered
     payloads beside their window bounds; otherwise they are appended to a
-    table.  Unusable messages go to a quarantine folder.  Returns the sink.
+    table.  Unusable messages go to a quarantine folder.  With ``finish``
+    the input has ended and every open window is emitted; otherwise a later
+    call with the same ``out`` resumes from the checkpoint.  Returns the sink.
     """
     sink = f"{out}/topic" if publish else f"{out}/table"
     shape = _as_messages if publish else (lambda rows: rows)
@@ -163,7 +169,8 @@ def watermarked_report(
         report.process(batch, batch_id)
 
     _run_to_end(deliveries, f"{out}/checkpoint", process)
-    report.flush()
+    if finish:
+        report.flush()
     columns = ["window_start", "window_end", "airport", "delay_count", "delay_minutes"]
     if publish:
         columns.append("payload")
