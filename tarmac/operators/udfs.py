@@ -9,18 +9,17 @@ on batch and streaming DataFrames.
 * ``filter_rows``: keep a row when the predicate's result is truthy (false,
   None and a raised-to-null result drop it);
 * ``flat_map_rows``: a function returning zero or more output rows per
-  input row, run as a Python table function in a lateral join.
+  input row, run over Arrow batches of the input.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import udtf
 
 
 def map_rows(df: DataFrame, fn: Callable, return_type: T.DataType | str, inputs: list[str], name: str, keep: Iterable[str] = ()) -> DataFrame:
@@ -45,26 +44,41 @@ def filter_rows(df: DataFrame, predicate: Callable, inputs: list[str]) -> DataFr
     return df.where(keep)
 
 
+# Arrow types of the output columns a flat-map function may produce.
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "smallint": pa.int16(),
+    "tinyint": pa.int8(),
+    "double": pa.float64(),
+    "float": pa.float32(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", tz="UTC"),
+}
+
+
 def flat_map_rows(df: DataFrame, fn: Callable, output_schema: str, inputs: list[str]) -> DataFrame:
     """Rows returned by ``fn(*inputs)`` for every input row.
 
     ``fn`` returns an iterable of tuples matching ``output_schema`` (a DDL
-    string), or None for no rows.  It runs as an Arrow-batched Python table
-    function joined laterally to the input.
+    string of simple column types), or None for no rows.  Input and output
+    cross to Python in Arrow batches (``mapInArrow``); the function still
+    sees one row at a time.
     """
-
-    @udtf(returnType=output_schema, useArrow=True)
-    class _Rows:
-        def eval(self, *args):
-            produced = fn(*args)
-            if produced is None:
-                return
-            yield from produced
-
-    session = df.sparkSession
-    name = f"rows_{uuid.uuid4().hex[:12]}"
-    view = f"input_{uuid.uuid4().hex[:12]}"
-    session.udtf.register(name, _Rows)
-    df.createOrReplaceTempView(view)
-    args = ", ".join(f"`{c}`" for c in inputs)
-    return session.sql(f"SELECT r.* FROM {view}, LATERAL {name}({args}) AS r")
+    schema = T.DataType.fromDDL(output_schema)
+    fields = [(f.name, ARROW_TYPES[f.dataType.simpleString()]) for f in schema.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns: list[list] = [[] for _ in fields]
+            for args in zip(*(batch.column(c).to_pylist() for c in inputs)):
+                for row in fn(*args) or ():
+                    for out, value in zip(columns, row):
+                        out.append(value)
+            arrays = [pa.array(values, type=t) for values, (_, t) in zip(columns, fields)]
+            yield pa.RecordBatch.from_arrays(arrays, names=[n for n, _ in fields])
+
+    return df.select(*inputs).mapInArrow(run, schema)
