@@ -62,6 +62,29 @@ def field(fields: Column | str, index: int) -> Column:
     return F.get(_col(fields), index)
 
 
+def line_field(line: Column | str, index: int, delimiter: str = ",") -> Column:
+    """Field ``index`` (0-based) of a delimited line, without splitting it.
+
+    Null when the line has fewer than ``index`` delimiters.  Reports read
+    three or four fields of a line that may end in kilobytes of free text;
+    locating them with ``substring_index`` allocates no array, and stays
+    cheap even where the optimizer repeats the expression inside a filter
+    it pushed below the projection.
+    """
+    line = _col(line)
+    if index == 0:
+        return F.substring_index(line, delimiter, 1)
+    head = F.substring_index(line, delimiter, index + 1)
+    present = F.substring_index(line, delimiter, index) != line
+    return F.when(present, F.substring_index(head, delimiter, -1))
+
+
+def field_count(line: Column | str, delimiter: str = ",") -> Column:
+    """Number of fields of a delimited line (delimiters plus one)."""
+    line = _col(line)
+    return F.floor((F.length(line) - F.length(F.replace(line, F.lit(delimiter), F.lit("")))) / len(delimiter)).cast("int") + 1
+
+
 def strict_long(text: Column | str) -> Column:
     """The text as a BIGINT when it is a strict integer, else null."""
     text = _col(text)
@@ -86,21 +109,21 @@ def decode_utf8(payload: Column | str) -> Column:
 def with_flight_fields(df, line: str = "line", delimiter: str = ","):
     """Add the parsed fields the reports read.
 
-    Adds ``fields`` (the split line), ``n_fields``, ``origin`` (field 3) and
-    ``dest`` (field 4) exactly as written, and the strict integers
-    ``dep_delay`` (field 6), ``arr_delay`` (field 8) and ``air_time``
-    (field 9).  Unused columns are pruned by the optimizer, so a report that
+    Adds ``n_fields``, ``origin`` (field 3) and ``dest`` (field 4) exactly as
+    written, and the strict integers ``dep_delay`` (field 6), ``arr_delay``
+    (field 8) and ``air_time`` (field 9); each is null when the line is too
+    short.  Unused columns are pruned by the optimizer, so a report that
     reads two of them pays only for those.
     """
-    fields = df.withColumn("fields", split_fields(line, delimiter))
-    return fields.select(
+    text = F.col(line)
+    return df.select(
         "*",
-        F.size("fields").alias("n_fields"),
-        field("fields", ORIGIN).alias("origin"),
-        field("fields", DEST).alias("dest"),
-        strict_long(field("fields", DEP_DELAY)).alias("dep_delay"),
-        strict_long(field("fields", ARR_DELAY)).alias("arr_delay"),
-        strict_long(field("fields", AIR_TIME)).alias("air_time"),
+        field_count(text, delimiter).alias("n_fields"),
+        line_field(text, ORIGIN, delimiter).alias("origin"),
+        line_field(text, DEST, delimiter).alias("dest"),
+        strict_long(line_field(text, DEP_DELAY, delimiter)).alias("dep_delay"),
+        strict_long(line_field(text, ARR_DELAY, delimiter)).alias("arr_delay"),
+        strict_long(line_field(text, AIR_TIME, delimiter)).alias("air_time"),
     )
 
 
