@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import render
 from tarmac.functions.records import is_late, sql_flight_records, sql_message_records, with_flight_fields
 from tarmac.plans.messages import FIRST_DELIVERIES_SQL, late_message_keys, quarantine_messages
-from tarmac.session import fresh_dir, fresh_table_name
+from tarmac.session import fresh_dir, fresh_table_name, materialize
 from tarmac.sources import tables
 from tarmac.sources.text import write_text_lines
 from tarmac.sources.warehouse import append_to_table
@@ -81,13 +81,13 @@ def run_delay_report_job(
 
     Writes unusable lines as Parquet to ``quarantine_dir`` and each report
     row as tuple text to ``output_dir``; returns the report.  The report is
-    checkpointed once so the text output and the returned rows come from the
-    same computation.
+    written once to the checkpoint folder, so the text output and the
+    returned rows come from the same computation.
     """
     source = skip_first_lines(lines) if skip_first_line else lines
     records = with_flight_fields(source)
     unusable_lines(records, measure).write.parquet(quarantine_dir)
-    report = delay_report(records, measure, measure_name).checkpoint()
+    report = materialize(delay_report(records, measure, measure_name), "delay_report")
     write_text_lines(render_delay_report(report, measure_name), output_dir, column="text")
     return report
 
@@ -152,7 +152,7 @@ def sink_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "sink_table_append")
     table = fresh_table_name("flight_delays")
     records = with_flight_fields(skip_first_lines(tables.flight_file_lines(spark, tables_dir)))
-    rows = delay_table_rows(delay_report(records)).checkpoint()
+    rows = materialize(delay_table_rows(delay_report(records)), "delay_table_rows")
     append_to_table(spark, rows, table, DELAY_TABLE_SCHEMA, f"{out}/table")
     append_to_table(spark, rows, table, DELAY_TABLE_SCHEMA, f"{out}/table")
     return spark.table(table)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import core
 from tarmac.operators.joins import join_small
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, materialize
 from tarmac.sources import tables
 from tarmac.sources.text import read_text_lines, write_text_lines
 
@@ -84,9 +84,10 @@ def keyword_count(spark: SparkSession, tables_dir: str, list_name: str = "number
 
 def keyword_extract(spark: SparkSession, tables_dir: str, list_name: str = "default", output_dir: str | None = None) -> DataFrame:
     """Every occurrence of the listed words; each is also written as a text line."""
-    found = keyword_occurrences(
-        tables.text_lines(spark, tables_dir), tables.keyword_lists(spark, tables_dir), list_name
-    ).checkpoint()
+    found = materialize(
+        keyword_occurrences(tables.text_lines(spark, tables_dir), tables.keyword_lists(spark, tables_dir), list_name),
+        "keyword_occurrences",
+    )
     write_text_lines(found, output_dir or fresh_dir(spark, "keyword_extract"), column="token")
     return found
 

@@ -49,3 +49,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def fresh_table_name(name: str) -> str:
     """A table name no earlier run has used."""
     return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the scratch root and return it read back.
+
+    This cuts the lineage at a written table in the shared checkpoint
+    folder, so every later use reads the stored rows instead of recomputing
+    them (``DataFrame.checkpoint`` on an uncached plan computes it twice).
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -48,6 +48,7 @@ MICROS = 1_000_000
 # Buckets per block of the suffix-minimum pass.
 BLOCK = 4096
 NO_WATERMARK = -(2**63)
+WINDOW_STATE = "end_bucket bigint, airport string, delay_count bigint, delay_minutes bigint"
 END_OF_INPUT = 2**63 - 1
 
 
@@ -255,7 +256,7 @@ class ArrivalWatermarkReport(BatchStateLog):
         try:
             prev_id, watermark = self._previous(batch_id)
             seen = self._state("seen", prev_id, "message_id bigint, p bigint")
-            open_prev = self._state("open", prev_id, "end_bucket bigint, airport string, delay_count bigint, delay_minutes bigint")
+            open_prev = self._open_windows(prev_id)
             partials, firsts = kept_partials(deliveries, seen, watermark, self.spec, self.drop_late)
             batch_max = deliveries.agg(F.max(_micros("publish_time")).alias("m")).first()["m"]
             new_watermark = max(watermark, batch_max) if batch_max is not None else watermark
@@ -271,15 +272,20 @@ class ArrivalWatermarkReport(BatchStateLog):
         end_us = F.col("end_bucket") * F.lit(self.spec.slide_us)
         final = watermark == END_OF_INPUT or self.drop_late
         closes = end_us <= F.lit(watermark) if final else F.lit(False)
-        windows = windows.checkpoint()
-        self.emit(with_window_bounds(windows.where(closes), self.spec), batch_id)
-        windows.where(~closes).write.mode("overwrite").parquet(self._path("open", batch_id))
+        path = self._path("windows", batch_id)
+        windows.select("*", closes.alias("closed")).write.mode("overwrite").parquet(path)
+        stored = self.spark.read.schema(f"{WINDOW_STATE}, closed boolean").parquet(path)
+        self.emit(with_window_bounds(stored.where("closed").drop("closed"), self.spec), batch_id)
         ids = firsts if seen is None else seen.unionByName(firsts)
         if self.drop_late:
             ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(watermark))
         ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
         self._log_entry(batch_id, watermark)
 
+    def _open_windows(self, batch_id: int | None) -> DataFrame | None:
+        stored = self._state("windows", batch_id, f"{WINDOW_STATE}, closed boolean")
+        return None if stored is None else stored.where(~F.col("closed")).drop("closed")
+
     def flush(self) -> None:
         """Emit every window still open: the input has ended."""
         log = self._log()
@@ -289,7 +295,7 @@ class ArrivalWatermarkReport(BatchStateLog):
         _, watermark = self._previous(last + 1)
         if watermark == END_OF_INPUT:
             return
-        open_windows = self._state("open", last, "end_bucket bigint, airport string, delay_count bigint, delay_minutes bigint")
+        open_windows = self._open_windows(last)
         self._commit(open_windows, None, self.spark.createDataFrame([], "message_id bigint, p bigint"), END_OF_INPUT, last + 1)
 
 
@@ -327,7 +333,7 @@ class LateFlightRelay(BatchStateLog):
             firsts = first_deliveries(deliveries)
             if seen is not None:
                 firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
-            firsts = firsts.checkpoint()
+            firsts = firsts.persist()
             late = firsts.where(F.col("delay") > 0).select(
                 "message_id", F.timestamp_micros("a").alias("received_time"), "delivery_attempt"
             )
@@ -337,5 +343,6 @@ class LateFlightRelay(BatchStateLog):
             ids = ids if seen is None else seen.unionByName(ids)
             ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
             self._log_entry(batch_id, NO_WATERMARK)
+            firsts.unpersist()
         finally:
             deliveries.unpersist()

@@ -83,8 +83,12 @@ def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) ->
     quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        quarantine(batch, batch_id)
-        relay.process(batch, batch_id)
+        batch = batch.persist()
+        try:
+            quarantine(batch, batch_id)
+            relay.process(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     _run_to_end(deliveries, f"{out}/checkpoint", process)
     return topic.read_topic(spark, f"{out}/topic").select("message_id", "value")
@@ -165,8 +169,12 @@ def watermarked_report(
     quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        quarantine(batch, batch_id)
-        report.process(batch, batch_id)
+        batch = batch.persist()
+        try:
+            quarantine(batch, batch_id)
+            report.process(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     _run_to_end(deliveries, f"{out}/checkpoint", process)
     if finish:
