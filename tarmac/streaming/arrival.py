@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.functions.records import decode_utf8, with_flight_fields
+from tarmac.plans.messages import message_problem, message_records
 from tarmac.operators.joins import join_small
 
 MICROS = 1_000_000
@@ -87,11 +87,12 @@ def _micros(ts: str) -> F.Column:
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Every message of a batch at its first delivery, parsed.
 
-    Columns: message_id, a (first arrival, µs), p (publish, µs), airport and
-    delay (null unless field 8 is an integer).  Parsing runs before the
+    Columns: message_id, a (first arrival, µs), delivery_attempt, p
+    (publish, µs), airport, delay (null unless field 8 is an integer) and
+    problem (why the message is unusable, or null).  Parsing runs before the
     shuffle on message_id, so only narrow columns move, never payloads.
     """
-    parsed = with_flight_fields(deliveries.withColumn("line", decode_utf8("value")))
+    parsed = message_records(deliveries)
     narrow = parsed.select(
         "message_id",
         "delivery_attempt",
@@ -99,11 +100,23 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
         _micros("received_time").alias("r"),
         F.col("dest").alias("airport"),
         F.col("arr_delay").alias("delay"),
+        message_problem(parsed).alias("problem"),
     )
     firsts = narrow.groupBy("message_id").agg(
-        F.min_by(F.struct("r", "delivery_attempt", "p", "airport", "delay"), F.struct("r", "delivery_attempt")).alias("f"),
+        F.min_by(
+            F.struct("r", "delivery_attempt", "p", "airport", "delay", "problem"), F.struct("r", "delivery_attempt")
+        ).alias("f"),
     )
-    return firsts.select("message_id", F.col("f.r").alias("a"), "f.delivery_attempt", "f.p", "f.airport", "f.delay")
+    return firsts.select("message_id", F.col("f.r").alias("a"), "f.delivery_attempt", "f.p", "f.airport", "f.delay", "f.problem")
+
+
+def unusable_first_deliveries(deliveries: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Quarantine rows (message_id, publish_time, value as stored, reason) of unusable messages."""
+    bad = firsts.where(F.col("problem").isNotNull()).select(
+        "message_id", F.timestamp_micros("a").alias("received_time"), "delivery_attempt", F.col("problem").alias("reason")
+    )
+    matched = deliveries.join(bad, ["message_id", "received_time", "delivery_attempt"], "inner")
+    return matched.select("message_id", "publish_time", "value", "reason").dropDuplicates(["message_id"])
 
 
 def message_windows(late: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -141,18 +154,20 @@ def earliest_arrival_from(deliveries: DataFrame, end_buckets: DataFrame, spec: W
     return suffix.dropDuplicates(["end_bucket"])
 
 
+def new_first_deliveries(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """First deliveries of the messages no earlier batch has seen."""
+    firsts = first_deliveries(deliveries)
+    return firsts if seen is None else firsts.join(seen.select("message_id"), "message_id", "left_anti")
+
+
 def kept_partials(
-    deliveries: DataFrame, seen: DataFrame | None, watermark_us: int, spec: WindowSpec, drop_late: bool = True
-) -> tuple[DataFrame, DataFrame]:
+    deliveries: DataFrame, firsts: DataFrame, watermark_us: int, spec: WindowSpec, drop_late: bool = True
+) -> DataFrame:
     """Partial window counts of one batch, after the per-arrival drop rule.
 
-    Returns ``(partials, firsts)``: partials has end_bucket, airport,
-    delay_count, delay_minutes; firsts holds ``message_id, p`` of the
-    messages first delivered in this batch (for the seen-id state).
+    ``firsts`` are the batch's new first deliveries.  Returns end_bucket,
+    airport, delay_count, delay_minutes.
     """
-    firsts = first_deliveries(deliveries)
-    if seen is not None:
-        firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
     late = firsts.where(F.col("delay") > 0)
     windows = message_windows(late, spec)
     if drop_late:
@@ -162,10 +177,9 @@ def kept_partials(
         windows = joined.where(
             (end_us > F.lit(watermark_us)) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
         )
-    partials = windows.groupBy("end_bucket", "airport").agg(
+    return windows.groupBy("end_bucket", "airport").agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_minutes")
     )
-    return partials, firsts.select("message_id", "p")
 
 
 def with_window_bounds(windows: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -244,11 +258,13 @@ class ArrivalWatermarkReport(BatchStateLog):
         spec: WindowSpec,
         emit: Callable[[DataFrame, int], None],
         drop_late: bool = True,
+        quarantine: Callable[[DataFrame, int], None] | None = None,
     ):
         super().__init__(spark, state_dir)
         self.spec = spec
         self.emit = emit
         self.drop_late = drop_late
+        self.quarantine = quarantine
 
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of deliveries (``foreachBatch`` callback)."""
@@ -257,14 +273,18 @@ class ArrivalWatermarkReport(BatchStateLog):
             prev_id, watermark = self._previous(batch_id)
             seen = self._state("seen", prev_id, "message_id bigint, p bigint")
             open_prev = self._open_windows(prev_id)
-            partials, firsts = kept_partials(deliveries, seen, watermark, self.spec, self.drop_late)
+            firsts = new_first_deliveries(deliveries, seen).persist()
+            if self.quarantine is not None:
+                self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
+            partials = kept_partials(deliveries, firsts, watermark, self.spec, self.drop_late)
             batch_max = deliveries.agg(F.max(_micros("publish_time")).alias("m")).first()["m"]
             new_watermark = max(watermark, batch_max) if batch_max is not None else watermark
             merged = partials if open_prev is None else open_prev.unionByName(partials)
             windows = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
-            self._commit(windows, seen, firsts, new_watermark, batch_id)
+            self._commit(windows, seen, firsts.select("message_id", "p"), new_watermark, batch_id)
+            firsts.unpersist()
         finally:
             deliveries.unpersist()
 
@@ -318,22 +338,29 @@ class LateFlightRelay(BatchStateLog):
     Lateness is judged on a message's first delivery; the ids of messages
     already seen are kept so a later redelivery is never relayed again.
     ``publish(rows, batch_id)`` receives ``message_id, value`` rows and must
-    write them idempotently for that batch id.
+    write them idempotently for that batch id; ``quarantine`` likewise gets
+    the unusable messages.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, publish: Callable[[DataFrame, int], None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        publish: Callable[[DataFrame, int], None],
+        quarantine: Callable[[DataFrame, int], None] | None = None,
+    ):
         super().__init__(spark, state_dir)
         self.publish = publish
+        self.quarantine = quarantine
 
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
         deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
         try:
             prev_id, _ = self._previous(batch_id)
             seen = self._state("seen", prev_id, "message_id bigint, p bigint")
-            firsts = first_deliveries(deliveries)
-            if seen is not None:
-                firsts = firsts.join(seen.select("message_id"), "message_id", "left_anti")
-            firsts = firsts.persist()
+            firsts = new_first_deliveries(deliveries, seen).persist()
+            if self.quarantine is not None:
+                self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
             late = firsts.where(F.col("delay") > 0).select(
                 "message_id", F.timestamp_micros("a").alias("received_time"), "delivery_attempt"
             )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import render
 from tarmac.functions.records import sql_message_records
-from tarmac.plans.messages import quarantine_messages
 from tarmac.session import fresh_dir
 from tarmac.sources import topic
 from tarmac.sources.tables import flight_file_lines
@@ -79,18 +78,9 @@ def drain_topic(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFra
 
 def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Relay each late-flight message once, payload unchanged; unusable ones go to quarantine."""
-    relay = arrival.LateFlightRelay(spark, f"{out}/state", _batch_writer(f"{out}/topic", _published))
-    quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            quarantine(batch, batch_id)
-            relay.process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run_to_end(deliveries, f"{out}/checkpoint", process)
+    quarantine = _batch_writer(f"{out}/quarantine", lambda rows: rows)
+    relay = arrival.LateFlightRelay(spark, f"{out}/state", _batch_writer(f"{out}/topic", _published), quarantine)
+    _run_to_end(deliveries, f"{out}/checkpoint", relay.process)
     return topic.read_topic(spark, f"{out}/topic").select("message_id", "value")
 
 
@@ -165,18 +155,9 @@ def watermarked_report(
     """
     sink = f"{out}/topic" if publish else f"{out}/table"
     shape = _as_messages if publish else (lambda rows: rows)
-    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, shape))
-    quarantine = _batch_writer(f"{out}/quarantine", quarantine_messages)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            quarantine(batch, batch_id)
-            report.process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run_to_end(deliveries, f"{out}/checkpoint", process)
+    quarantine = _batch_writer(f"{out}/quarantine", lambda rows: rows)
+    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, shape), quarantine=quarantine)
+    _run_to_end(deliveries, f"{out}/checkpoint", report.process)
     if finish:
         report.flush()
     columns = ["window_start", "window_end", "airport", "delay_count", "delay_minutes"]

@@ -117,6 +117,8 @@ def test_relay_publishes_each_late_message_once(spark, scratch):
     _land(spark, src, "b", [_delivery(1, 1, 4, 5, attempt=2), _delivery(4, 4, 5, 1)])
     result = jobs.relay_late_flights(spark, topic.read_topic_stream(spark, src, max_files_per_trigger=1), out)
     assert sorted(r.message_id for r in result.collect()) == [1, 4]
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
+    assert [(r.message_id, r.reason, bytes(r.value)) for r in quarantined] == [(3, "not_utf8", b"\xff")]
 
 
 def test_drain_resumes_without_loss_or_repeat(spark, scratch):
