@@ -252,7 +252,7 @@ _WATERMARKS = """
 """
 
 
-def _windows_sql(length_s: int, slide_s: int, drop_late: bool) -> str:
+def windows_sql(length_s: int, slide_s: int, drop_late: bool) -> str:
     per = length_s // slide_s
     slide_us, length_us = slide_s * 1_000_000, length_s * 1_000_000
     wins = f"(SELECT l.*, (l.p // {slide_us} + k) * {slide_us} AS end_us FROM {_LATE} l, range(1, {per + 1}) t(k))"
@@ -266,15 +266,15 @@ FROM {source} GROUP BY end_us, airport
 
 
 LATE_MINUTES_PER_5S_WINDOW_SQL = (
-    "SELECT window_start, window_end, airport, delay_minutes FROM (" + _windows_sql(5, 5, False) + ")"
+    "SELECT window_start, window_end, airport, delay_minutes FROM (" + windows_sql(5, 5, False) + ")"
 )
 LATE_COUNT_PER_10S_WINDOW_EVERY_5S_SQL = (
-    "SELECT window_start, window_end, airport, delay_count FROM (" + _windows_sql(10, 5, False) + ")"
+    "SELECT window_start, window_end, airport, delay_count FROM (" + windows_sql(10, 5, False) + ")"
 )
 LATE_LISTS_PER_5S_WINDOW_SQL = (
     "SELECT window_start, window_end, airport, [delay_count] AS Qtd_Atrasos, [delay_minutes] AS Tempo_Atrasos FROM ("
-    + _windows_sql(5, 5, False)
+    + windows_sql(5, 5, False)
     + ")"
 )
-KEPT_LATE_PER_5S_WINDOW_SQL = _windows_sql(5, 5, True)
-KEPT_LATE_PER_10S_WINDOW_EVERY_5S_SQL = _windows_sql(10, 5, True)
+KEPT_LATE_PER_5S_WINDOW_SQL = windows_sql(5, 5, True)
+KEPT_LATE_PER_10S_WINDOW_EVERY_5S_SQL = windows_sql(10, 5, True)

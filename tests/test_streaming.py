@@ -129,3 +129,16 @@ def test_drain_resumes_without_loss_or_repeat(spark, scratch):
     _land(spark, src, "b", DRAINS[1])
     result = jobs.drain_topic(spark, topic.read_topic_stream(spark, src), out)
     assert sorted(r.message_id for r in result.collect()) == list(range(1, 8))
+
+
+def test_native_state_windows_match_reference_sql(spark, data_root, scratch):
+    from tarmac.streaming import windows
+    from tests.compare import assert_same_bag, duckdb_rows, spark_rows
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    late = windows.late_flights(jobs.delivery_stream(spark, tables_dir))
+    totals = windows.windowed_late_totals(late, "5 seconds")
+    windows.start_changelog(totals, f"{scratch}/changelog", f"{scratch}/checkpoint").awaitTermination()
+    got = windows.latest_rows(spark, f"{scratch}/changelog", ["window_start", "airport"], jobs.TOTALS_SCHEMA)
+    sql = "SELECT window_start, window_end, airport, delay_count, delay_minutes FROM (" + jobs.windows_sql(5, 5, False) + ")"
+    assert_same_bag(spark_rows(got.select("window_start", "window_end", "airport", "delay_count", "delay_minutes")), duckdb_rows(tables_dir, sql))
