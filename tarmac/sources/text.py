@@ -13,7 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,22 +74,29 @@ def _lines_of(raw: DataFrame, root: str, with_block: bool) -> DataFrame:
     return raw.select(*cols)
 
 
-def _drop_first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Rows of a file split arrive in file order.  Only the split starting at
-    # byte 0 holds a file's first line, and it is that split's first row.
+    # byte 0 holds a file's first line, and it is that split's first row, so
+    # only the first row of each run of equal paths needs a look.
     seen: set[str] = set()
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf[["file_path", "value"]]
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            yield batch.select(["file_path", "value"])
             continue
-        at_start = pdf["block_start"].to_numpy() == 0
-        keep = [True] * len(pdf)
-        paths = pdf["file_path"].tolist()
-        for i, (path, starts) in enumerate(zip(paths, at_start)):
-            if starts and path not in seen:
+        paths = batch.column("file_path")
+        run_starts = [0]
+        if n > 1:
+            changed = pc.not_equal(paths.slice(1), paths.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+            run_starts += [int(i) + 1 for i in np.flatnonzero(changed)]
+        at_start = batch.column("block_start").to_numpy(zero_copy_only=False) == 0
+        keep = np.ones(n, dtype=bool)
+        for i in run_starts:
+            path = paths[i].as_py()
+            if at_start[i] and path not in seen:
                 seen.add(path)
                 keep[i] = False
-        yield pdf.loc[keep, ["file_path", "value"]]
+        yield batch.filter(pa.array(keep)).select(["file_path", "value"])
 
 
 def read_text_lines_skip_first(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +109,7 @@ def read_text_lines_skip_first(spark: SparkSession, root: str) -> DataFrame:
     no shuffle.
     """
     lines = read_text_lines(spark, root, with_block=True)
-    return lines.mapInPandas(_drop_first_lines, "file_path string, value string")
+    return lines.mapInArrow(_drop_first_lines, "file_path string, value string")
 
 
 def write_text_lines(df: DataFrame, output_dir: str, column: str = "value", mode: str = "errorifexists") -> str:
