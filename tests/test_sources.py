@@ -95,3 +95,12 @@ def test_publish_and_read_topic(spark, scratch):
     got = topic.read_topic(spark, path)
     assert sorted(bytes(r.value) for r in got.collect()) == [b"", b"a\n"]
     assert got.where("publish_time IS NULL").count() == 0
+
+
+def test_literal_rows(spark):
+    from tarmac.sources.literal import literal_rows
+
+    pairs = literal_rows(spark, [("a", 1), ("b", 2), ("a", 3)], "name string, value bigint")
+    scalars = literal_rows(spark, [1, 2, 3], "value bigint")
+    assert sorted(tuple(r) for r in pairs.collect()) == [("a", 1), ("a", 3), ("b", 2)]
+    assert sorted(r.value for r in scalars.collect()) == [1, 2, 3]
