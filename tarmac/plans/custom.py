@@ -10,6 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.records import sql_flight_records
 from tarmac.operators import udfs
 from tarmac.plans.text import list_words, tokens
 from tarmac.sources import tables
@@ -90,3 +91,12 @@ def udtf_process(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin and destination rows of every late flight, by a Python table function."""
     lines = tables.flight_file_lines(spark, tables_dir).select("line_id", "line")
     return udfs.flat_map_rows(lines, late_flight_airports, "line_id bigint, role string, airport string", ["line_id", "line"])
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+LATE_FLIGHT_AIRPORT_ROWS_SQL = f"""
+SELECT line_id, 'origin' AS role, origin AS airport FROM ({sql_flight_records("flight_file_lines")}) WHERE arr_delay > 0
+UNION ALL
+SELECT line_id, 'dest' AS role, dest AS airport FROM ({sql_flight_records("flight_file_lines")}) WHERE arr_delay > 0
+"""

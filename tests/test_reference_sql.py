@@ -44,6 +44,7 @@ CASES = {
     "keyword_count": (text.keyword_count, text.NUMBER_WORD_COUNTS_SQL),
     "keyword_extract": (text.keyword_extract, text.DEFAULT_WORD_TOKENS_SQL),
     "udf_filter": (custom.udf_filter, text.DEFAULT_WORD_TOKENS_SQL),
+    "udtf_process": (custom.udtf_process, custom.LATE_FLIGHT_AIRPORT_ROWS_SQL),
     "stream_source_topic": (streams.stream_source_topic, streams.DELIVERED_PAYLOADS_SQL),
     "stream_sink_topic": (streams.stream_sink_topic, streams.NON_NULL_PAYLOADS_SQL),
     "stream_drain_topic": (streams.stream_drain_topic, streams.DELIVERIES_SQL),
