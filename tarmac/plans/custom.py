@@ -8,7 +8,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.records import sql_flight_records
 from tarmac.operators import udfs

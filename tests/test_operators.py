@@ -1,7 +1,6 @@
 """Operators on small made-up inputs, including the odd cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tarmac.functions.nested import flatten_nested, nest_record, unwrap_first
 from tarmac.operators import core, udfs
