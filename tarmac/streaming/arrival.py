@@ -319,14 +319,18 @@ class ArrivalWatermarkReport(BatchStateLog):
         self._commit(open_windows, None, self.spark.createDataFrame([], "message_id bigint, p bigint"), END_OF_INPUT, last + 1)
 
 
-def start_report(
+def start_batches(
     stream: DataFrame,
-    report: ArrivalWatermarkReport,
+    process: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the report over a stream of deliveries; returns the started query."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(report.process)
+    """Run ``process`` on every micro-batch of ``stream``; returns the started query.
+
+    With ``available_now`` the query processes what is available and stops;
+    otherwise it keeps running on a live source.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -49,8 +49,7 @@ def _published(rows: DataFrame) -> DataFrame:
 
 def _run_to_end(deliveries: DataFrame, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
     """Run ``process`` on every micro-batch of the available input, then stop."""
-    query = deliveries.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
-    query.trigger(availableNow=True).start().awaitTermination()
+    arrival.start_batches(deliveries, process, checkpoint).awaitTermination()
 
 
 # Pass-through jobs: source, sink, drain, relay.
