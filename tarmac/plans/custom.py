@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.functions.records import sql_flight_records
 from tarmac.operators import udfs
 from tarmac.plans.text import list_words, tokens
+from tarmac.session import job
 from tarmac.sources import tables
 
 # Largest keyword list shipped inside a Python predicate.
@@ -73,12 +74,14 @@ def small_word_set(words: DataFrame, max_words: int = MAX_PREDICATE_WORDS) -> fr
 # Registered jobs.
 
 
+@job
 def udf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised destination code of every flight line, by a Python function."""
     lines = tables.flight_file_lines(spark, tables_dir)
     return udfs.map_rows(lines, normalise_destination, "string", ["line"], "dest_norm", keep=["line_id"])
 
 
+@job
 def udf_filter(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Tokens kept by a Python predicate: membership in a keyword list."""
     words = small_word_set(list_words(tables.keyword_lists(spark, tables_dir), list_name))
@@ -86,6 +89,7 @@ def udf_filter(spark: SparkSession, tables_dir: str, list_name: str = "default")
     return udfs.filter_rows(toks, word_predicate(words), ["token"])
 
 
+@job
 def udtf_process(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin and destination rows of every late flight, by a Python table function."""
     lines = tables.flight_file_lines(spark, tables_dir).select("line_id", "line")

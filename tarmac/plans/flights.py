@@ -25,23 +25,26 @@ from tarmac.functions.records import (
 )
 from tarmac.operators import core
 from tarmac.plans.reports import delay_report, skip_first_lines, unusable_lines
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, job
 from tarmac.sources import tables
 from tarmac.sources.text import read_text_lines, write_text_lines
 
 FEEDS = ("feed_east", "feed_west", "feed_partner")
 
 
+@job
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.flight_file_lines(spark, tables_dir)
 
 
+@job
 def map_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line projected to its id and its origin and destination fields."""
     records = with_flight_fields(_lines(spark, tables_dir))
     return core.map_project(records, "line_id", "origin", "dest")
 
 
+@job
 def project_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable lines as ``(destination, arrival delay)`` pairs; the rest is quarantined."""
     out = fresh_dir(spark, "project_key_value")
@@ -50,12 +53,14 @@ def project_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.project_key_value(records, "dest", "arr_delay").select("line_id", "key", "value")
 
 
+@job
 def filter_equals(spark: SparkSession, tables_dir: str, origin: str = "LAX") -> DataFrame:
     """Lines whose origin field equals ``origin`` exactly."""
     records = with_flight_fields(_lines(spark, tables_dir))
     return core.filter_equals(records, "origin", origin).select("line_id", "line")
 
 
+@job
 def filter_greater_than(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late flights only: lines whose integer arrival delay is above zero."""
     out = fresh_dir(spark, "filter_greater_than")
@@ -64,17 +69,20 @@ def filter_greater_than(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.filter_greater_than(records, "arr_delay", 0).select("line_id", "arr_delay")
 
 
+@job
 def split_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line as its array of comma-separated fields."""
     return _lines(spark, tables_dir).select("line_id", split_fields("line").alias("fields"))
 
 
+@job
 def typed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination as text, arrival delay and air time as integers (null when not)."""
     records = with_flight_fields(_lines(spark, tables_dir))
     return records.select("line_id", "dest", "arr_delay", "air_time")
 
 
+@job
 def sum_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total air time of late flights per destination, every line included."""
     records = with_flight_fields(_lines(spark, tables_dir))
@@ -82,6 +90,7 @@ def sum_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.sum_per_key(late, "dest", "air_time", "air_minutes").withColumnRenamed("key", "airport")
 
 
+@job
 def count_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of late flights per destination, every line included."""
     records = with_flight_fields(_lines(spark, tables_dir))
@@ -89,6 +98,7 @@ def count_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core.count_per_key(late, "dest", "late_count").withColumnRenamed("key", "airport")
 
 
+@job
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of the three landing feeds combined, duplicates kept."""
     lines = _lines(spark, tables_dir).select("file_path", "line_no", "line")
@@ -111,11 +121,13 @@ def arrivals_departures(lines: DataFrame) -> DataFrame:
     return grouped.withColumnRenamed("key", "airport")
 
 
+@job
 def cogroup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arrival and late-departure counts co-grouped per airport."""
     return arrivals_departures(_lines(spark, tables_dir))
 
 
+@job
 def unwrap_first(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """The co-grouped counts with each list replaced by its first element."""
     return nested.unwrap_first(arrivals_departures(_lines(spark, tables_dir)), ["arrivals", "departures"], strict)
@@ -137,17 +149,20 @@ def cogrouped_report(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def nest_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows as ``airport`` plus a nested record of the tagged lists."""
     grouped = cogrouped_report(_lines(spark, tables_dir))
     return nested.nest_record(grouped, "airport", "airport", "lista", ["Qtd_Atrasos", "Tempo_Atrasos"])
 
 
+@job
 def flatten_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nested report rows flattened to ``airport, lista_Qtd_Atrasos, lista_Tempo_Atrasos``."""
     return nested.flatten_nested(nest_record(spark, tables_dir))
 
 
+@job
 def render_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows rendered as Python tuple text and UTF-8 bytes."""
     records = with_flight_fields(skip_first_lines(_lines(spark, tables_dir)))
@@ -205,6 +220,7 @@ def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@job
 def load_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed flight records of every valid line; invalid lines go to quarantine."""
     out = fresh_dir(spark, "flight_records")
@@ -212,6 +228,7 @@ def load_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_records(spark, out)
 
 
+@job
 def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that is not a valid record, with the reason."""
     out = fresh_dir(spark, "flight_records")
@@ -240,6 +257,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def audit_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation summary per landed flight file."""
     return audit_files(_lines(spark, tables_dir))
@@ -248,6 +266,7 @@ def audit_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Text sinks.
 
 
+@job
 def sink_text_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every flight line as a text line in shard files; returns the folder read back."""
     out = fresh_dir(spark, "flight_lines_text")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.records import decode_utf8, is_late, split_fields, sql_message_records, with_flight_fields
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, job
 from tarmac.sources import tables
 
 
@@ -113,16 +113,19 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Registered jobs.
 
 
+@job
 def run_quarantine_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine side output of the stream jobs, over the topic archive."""
     return quarantine_messages(tables.flight_messages(spark, tables_dir))
 
 
+@job
 def run_distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic deliveries collapsed to one row per message."""
     return distinct_messages(tables.flight_messages(spark, tables_dir))
 
 
+@job
 def run_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads decoded and split; null and non-UTF-8 payloads go to quarantine."""
     out = fresh_dir(spark, "decode_messages")

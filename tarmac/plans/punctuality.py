@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.records import is_late, sql_flight_records, with_flight_fields
 from tarmac.plans.messages import first_delivery
+from tarmac.session import job
 from tarmac.sources import tables
 
 
@@ -80,16 +81,19 @@ def redelivery_rate(messages: DataFrame) -> DataFrame:
 # Registered jobs.
 
 
+@job
 def late_arrival_rate_per_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Punctuality per destination over every landed line."""
     return late_arrival_rate(tables.flight_file_lines(spark, tables_dir))
 
 
+@job
 def delivery_latency_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival latency of first deliveries per 5-second publish window."""
     return delivery_latency(tables.flight_messages(spark, tables_dir))
 
 
+@job
 def redelivery_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, deliveries, redeliveries and duplicate rows per publish minute."""
     return redelivery_rate(tables.flight_messages(spark, tables_dir))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import render
 from tarmac.functions.records import is_late, sql_flight_records, sql_message_records, with_flight_fields
 from tarmac.plans.messages import FIRST_DELIVERIES_SQL, late_message_keys, quarantine_messages
-from tarmac.session import fresh_dir, fresh_table_name, materialize
+from tarmac.session import fresh_dir, fresh_table_name, job, materialize
 from tarmac.sources import tables
 from tarmac.sources.text import write_text_lines
 from tarmac.sources.warehouse import append_to_table
@@ -96,6 +96,7 @@ def run_delay_report_job(
 # outputs under a fresh folder of the session's checkpoint directory.
 
 
+@job
 def report_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: late arrivals and delay minutes per airport, first line of each file skipped."""
     out = fresh_dir(spark, "report_delay")
@@ -103,6 +104,7 @@ def report_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_delay_report_job(lines, f"{out}/text", f"{out}/quarantine")
 
 
+@job
 def report_air_time(spark: SparkSession, tables_dir: str, output_uri: str | None = None) -> DataFrame:
     """Late arrivals and their total air time (field 9) per airport, first lines skipped."""
     out = fresh_dir(spark, "report_air_time")
@@ -112,6 +114,7 @@ def report_air_time(spark: SparkSession, tables_dir: str, output_uri: str | None
     )
 
 
+@job
 def report_delay_keep_first_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delay report over every line, so headerless files keep their first flight."""
     out = fresh_dir(spark, "report_delay_all_lines")
@@ -121,6 +124,7 @@ def report_delay_keep_first_line(spark: SparkSession, tables_dir: str) -> DataFr
     return delay_report(records)
 
 
+@job
 def report_delay_from_origin(spark: SparkSession, tables_dir: str, origin: str = "LAX") -> DataFrame:
     """Late arrivals per destination for flights leaving ``origin`` (exact match)."""
     records = with_flight_fields(tables.flight_file_lines(spark, tables_dir))
@@ -136,6 +140,7 @@ def delay_table_rows(report: DataFrame) -> DataFrame:
     )
 
 
+@job
 def report_delay_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delay report appended to a new warehouse table; returns the table."""
     out = fresh_dir(spark, "report_delay_table")
@@ -147,6 +152,7 @@ def report_delay_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+@job
 def sink_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the delay table rows twice into a new table; returns the table."""
     out = fresh_dir(spark, "sink_table_append")
@@ -161,6 +167,7 @@ def sink_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports over topic messages.
 
 
+@job
 def report_delay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late arrivals and delay minutes per airport over the whole topic archive."""
     out = fresh_dir(spark, "report_delay_messages")
@@ -169,6 +176,7 @@ def report_delay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay_report(late_message_keys(messages))
 
 
+@job
 def report_delay_backfill_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One delay report over landed files (every line) and topic messages together."""
     out = fresh_dir(spark, "report_delay_backfill")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import core
 from tarmac.operators.joins import join_small
-from tarmac.session import fresh_dir, materialize
+from tarmac.session import fresh_dir, job, materialize
 from tarmac.sources import tables
 from tarmac.sources.text import read_text_lines, write_text_lines
 
@@ -60,11 +60,13 @@ def keyword_counts(lines: DataFrame, keywords: DataFrame, list_name: str) -> Dat
 # Registered jobs.
 
 
+@job
 def flat_map_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per space-separated token of the free text."""
     return tokens(tables.text_lines(spark, tables_dir))
 
 
+@job
 def filter_in_list(spark: SparkSession, tables_dir: str, list_name: str = "numbers") -> DataFrame:
     """Tokens that exactly match a word of the keyword list ``list_name``."""
     return keyword_occurrences(
@@ -72,16 +74,19 @@ def filter_in_list(spark: SparkSession, tables_dir: str, list_name: str = "numbe
     )
 
 
+@job
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count over all free-text lines."""
     return token_counts(tables.text_lines(spark, tables_dir))
 
 
+@job
 def keyword_count(spark: SparkSession, tables_dir: str, list_name: str = "numbers") -> DataFrame:
     """Occurrences of each word of a keyword list, zero included."""
     return keyword_counts(tables.text_lines(spark, tables_dir), tables.keyword_lists(spark, tables_dir), list_name)
 
 
+@job
 def keyword_extract(spark: SparkSession, tables_dir: str, list_name: str = "default", output_dir: str | None = None) -> DataFrame:
     """Every occurrence of the listed words; each is also written as a text line."""
     found = materialize(

@@ -12,8 +12,10 @@ folder created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(fn: Callable) -> Callable:
+    """Mark a registered job ``fn(spark, tables_dir, ...)``: configure the session first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, set up once if missing."""
     root = spark.sparkContext.getCheckpointDir()

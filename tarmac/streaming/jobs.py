@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import render
 from tarmac.functions.records import sql_message_records
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, job
 from tarmac.sources import topic
 from tarmac.sources.tables import flight_file_lines
 from tarmac.streaming import arrival
@@ -27,6 +27,7 @@ from tarmac.streaming import arrival
 ARCHIVE_FILE = "flight_messages.parquet"
 
 
+@job
 def delivery_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic archive in ``tables_dir`` as a stream of deliveries."""
     return topic.read_topic_stream(
@@ -168,56 +169,68 @@ def watermarked_report(
 # Registered jobs.
 
 
+@job
 def stream_source_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_source"))
 
 
+@job
 def stream_sink_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_sink"))
 
 
+@job
 def stream_drain_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drain_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_drain"))
 
 
+@job
 def stream_late_flight_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relay_late_flights(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "late_relay"))
 
 
+@job
 def stream_tumbling_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = tumbling_totals(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "tumbling_agg"))
     return totals.select("window_start", "window_end", "airport", "delay_minutes")
 
 
+@job
 def stream_sliding_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = sliding_totals(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "sliding_agg"))
     return totals.select("window_start", "window_end", "airport", "delay_count")
 
 
+@job
 def stream_windowed_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cogrouped_windows(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "windowed_cogroup"))
 
 
+@job
 def stream_watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "watermark_late_data")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=False)
 
 
+@job
 def stream_report_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "report_tumbling")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=True)
 
 
+@job
 def stream_report_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "report_sliding")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.SLIDING_10S_EVERY_5S, publish=True)
 
 
+@job
 def stream_report_tumbling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "report_tumbling_table")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=False)
 
 
+@job
 def publish_table_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-publish every landed flight line as one message (line plus newline, UTF-8)."""
     out = fresh_dir(spark, "flight_lines_topic")
