@@ -9,6 +9,10 @@
   sketch per task).
 * ``redelivery_rate``: per minute of publish time, messages, deliveries,
   redeliveries and exact duplicate rows, to size de-duplication state.
+* ``daily_delays``: late arrivals and minutes per flight date and airport
+  over valid typed records, so files that land days late still count on
+  the day the flights flew.
+* ``route_delays``: late arrivals and minutes per origin and destination.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.records import is_late, sql_flight_records, with_flight_fields
+from tarmac.plans.flights import TYPED_FLIGHT_RECORDS_SQL, classify_lines
 from tarmac.plans.messages import first_delivery
 from tarmac.session import job
 from tarmac.sources import tables
@@ -78,6 +83,23 @@ def redelivery_rate(messages: DataFrame) -> DataFrame:
     return grouped
 
 
+def daily_delays(lines: DataFrame) -> DataFrame:
+    """Per flight date and destination: late flights and their delay minutes (valid records only)."""
+    records = classify_lines(lines).where(F.col("reason").isNull())
+    late = records.where(F.col("arr_delay") > 0)
+    return late.groupBy("flight_date", F.col("dest").alias("airport")).agg(
+        F.count(F.lit(1)).alias("delay_count"), F.sum("arr_delay").alias("delay_minutes")
+    )
+
+
+def route_delays(lines: DataFrame) -> DataFrame:
+    """Per origin and destination: late flights and their delay minutes (usable lines)."""
+    late = with_flight_fields(lines).where(is_late("arr_delay"))
+    return late.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("delay_count"), F.sum("arr_delay").alias("delay_minutes")
+    )
+
+
 # Registered jobs.
 
 
@@ -99,8 +121,30 @@ def redelivery_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFram
     return redelivery_rate(tables.flight_messages(spark, tables_dir))
 
 
+@job
+def daily_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late arrivals per flight date and airport over valid typed records."""
+    return daily_delays(tables.flight_file_lines(spark, tables_dir))
+
+
+@job
+def route_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late arrivals per route over every usable line."""
+    return route_delays(tables.flight_file_lines(spark, tables_dir))
+
+
 # Reference SQL (DuckDB, over the tables as views of the same names).
 
+DAILY_DELAYS_SQL = f"""
+SELECT flight_date, dest AS airport, count(*) AS delay_count, sum(arr_delay)::BIGINT AS delay_minutes
+FROM ({TYPED_FLIGHT_RECORDS_SQL}) WHERE arr_delay > 0 GROUP BY flight_date, dest
+"""
+
+ROUTE_DELAYS_SQL = f"""
+SELECT origin, dest, count(*) AS delay_count, sum(arr_delay)::BIGINT AS delay_minutes
+FROM ({sql_flight_records("flight_file_lines")}) WHERE arr_delay > 0 GROUP BY origin, dest
+"""
+
 LATE_ARRIVAL_RATE_SQL = f"""
 SELECT dest AS airport, count(*) AS usable_arrivals, count(*) FILTER (WHERE arr_delay > 0) AS late_arrivals,
   count(*) FILTER (WHERE arr_delay > 0) / count(*) AS late_share,

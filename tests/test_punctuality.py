@@ -44,3 +44,16 @@ def test_delivery_latency_close_to_exact_percentiles(spark, data_root):
         rank = int(np.argmin(np.abs(ordered - r.p50_latency_ms)))
         assert abs(ordered[rank] - r.p50_latency_ms) < 1e-6
         assert abs((rank + 1) - 0.5 * len(ordered)) <= 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (punctuality.daily_delay_report, punctuality.DAILY_DELAYS_SQL),
+        (punctuality.route_delay_report, punctuality.ROUTE_DELAYS_SQL),
+    ],
+)
+def test_daily_and_route_reports(spark, data_root, scale, job, sql):
+    tables_dir = os.path.join(data_root, scale)
+    assert_same_bag(spark_rows(job(spark, tables_dir)), duckdb_rows(tables_dir, sql))
