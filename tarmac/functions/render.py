@@ -122,3 +122,35 @@ def render_records(df, columns: list[str] | None = None, text: str = "text", pay
     if payload:
         rendered = rendered.withColumn(payload, F.encode(F.col(text), "UTF-8"))
     return rendered
+
+
+def sql_python_string_literal(expr: str) -> str:
+    """DuckDB expression: Python's repr of a string without other control characters.
+
+    Covers the quote choice and escapes for backslash, quotes, tab, newline
+    and carriage return; meant for reference SQL over codes and names.
+    """
+    # Character code and the SQL literal of its escape (SQL strings keep backslashes as typed);
+    # the backslash itself goes first.
+    escapes = [(92, r"'\\'"), (9, r"'\t'"), (10, r"'\n'"), (13, r"'\r'")]
+    hidden = [c for c in range(32) if c not in (9, 10, 13)] + list(range(127, 161)) + [173]
+    hidden += list(range(0x2000, 0x2010)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]
+    for code in hidden:
+        escapes.append((code, f"'\\x{code:02x}'" if code < 0x100 else f"'\\u{code:04x}'"))
+    escaped = expr
+    for code, replacement in escapes:
+        escaped = f"replace({escaped}, chr({code}), {replacement})"
+    quoted_single = "'''' || replace(" + escaped + ", '''', '\\''') || ''''"
+    quoted_double = "'\"' || " + escaped + " || '\"'"
+    return (
+        f"(CASE WHEN contains({expr}, '''') AND NOT contains({expr}, '\"') "
+        f"THEN {quoted_double} ELSE {quoted_single} END)"
+    )
+
+
+def sql_report_text(airport: str, count: str, minutes: str) -> str:
+    """DuckDB expression of ``report_text``."""
+    return (
+        f"('(' || {sql_python_string_literal(airport)} || ', {{''Qtd_Atrasos'': [' || {count} || "
+        f"'], ''Tempo_Atrasos'': [' || {minutes} || ']}})')"
+    )

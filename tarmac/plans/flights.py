@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import nested, render
+from tarmac.functions.render import sql_report_text
 from tarmac.functions.records import (
     FLIGHT_FIELDS,
     is_late,
@@ -326,6 +327,13 @@ SELECT dest AS airport, {{'Qtd_Atrasos': [count(*)], 'Tempo_Atrasos': [sum(arr_d
 FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest
 """
 
+RENDERED_REPORT_SQL = f"""
+SELECT airport, text, encode(text) AS payload FROM (
+  SELECT airport, {sql_report_text("airport", "delay_count", "delay_minutes")} AS text FROM (
+    SELECT dest AS airport, count(*) AS delay_count, sum(arr_delay)::BIGINT AS delay_minutes
+    FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest))
+"""
+
 FLATTENED_REPORT_SQL = f"""
 SELECT dest AS airport, [count(*)] AS lista_Qtd_Atrasos, [sum(arr_delay)::BIGINT] AS lista_Tempo_Atrasos
 FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions import render
+from tarmac.functions.render import sql_report_text
 from tarmac.functions.records import sql_message_records
 from tarmac.session import fresh_dir, job
 from tarmac.sources import topic
@@ -290,3 +291,12 @@ LATE_LISTS_PER_5S_WINDOW_SQL = (
 )
 KEPT_LATE_PER_5S_WINDOW_SQL = windows_sql(5, 5, True)
 KEPT_LATE_PER_10S_WINDOW_EVERY_5S_SQL = windows_sql(10, 5, True)
+
+
+def _published_sql(windows: str) -> str:
+    payload = sql_report_text("airport", "delay_count", "delay_minutes")
+    return f"SELECT *, encode({payload}) AS payload FROM ({windows})"
+
+
+PUBLISHED_KEPT_PER_5S_WINDOW_SQL = _published_sql(KEPT_LATE_PER_5S_WINDOW_SQL)
+PUBLISHED_KEPT_PER_10S_WINDOW_EVERY_5S_SQL = _published_sql(KEPT_LATE_PER_10S_WINDOW_EVERY_5S_SQL)

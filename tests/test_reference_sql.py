@@ -31,6 +31,7 @@ CASES = {
     "unwrap_first": (flights.unwrap_first, flights.ARRIVALS_DEPARTURES_FIRST_SQL),
     "nest_record": (flights.nest_record, flights.NESTED_REPORT_SQL),
     "flatten_nested": (flights.flatten_nested, flights.FLATTENED_REPORT_SQL),
+    "render_records": (flights.render_records, flights.RENDERED_REPORT_SQL),
     "load_flight_records": (flights.load_flight_records, flights.TYPED_FLIGHT_RECORDS_SQL),
     "quarantine_flight_lines": (flights.quarantine_flight_lines, flights.REJECTED_FLIGHT_LINES_SQL),
     "audit_flight_files": (flights.audit_flight_files, flights.FILE_AUDIT_SQL),
@@ -54,6 +55,8 @@ CASES = {
     "stream_windowed_cogroup": (streams.stream_windowed_cogroup, streams.LATE_LISTS_PER_5S_WINDOW_SQL),
     "stream_watermark_late_data": (streams.stream_watermark_late_data, streams.KEPT_LATE_PER_5S_WINDOW_SQL),
     "stream_report_tumbling_table": (streams.stream_report_tumbling_table, streams.KEPT_LATE_PER_5S_WINDOW_SQL),
+    "stream_report_tumbling": (streams.stream_report_tumbling, streams.PUBLISHED_KEPT_PER_5S_WINDOW_SQL),
+    "stream_report_sliding": (streams.stream_report_sliding, streams.PUBLISHED_KEPT_PER_10S_WINDOW_EVERY_5S_SQL),
 }
 
 
