@@ -246,9 +246,10 @@ class ArrivalWatermarkReport(BatchStateLog):
     write them idempotently for that batch id.
 
     With ``drop_late=False`` nothing is dropped: every message counts
-    whatever its arrival, windows stay open until ``flush``, and the seen-id
-    state keeps every message id (it cannot be pruned without a bound on
-    redelivery delay).
+    whatever its arrival, each batch emits the running totals of the windows
+    it changed (the latest row per window is its total; ``flush`` emits every
+    window once more as final), and the seen-id state keeps every message id
+    (it cannot be pruned without a bound on redelivery delay).
     """
 
     def __init__(
@@ -283,19 +284,39 @@ class ArrivalWatermarkReport(BatchStateLog):
             windows = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
-            self._commit(windows, seen, firsts.select("message_id", "p"), new_watermark, batch_id)
+            touched = None if self.drop_late else partials.select("end_bucket", "airport")
+            self._commit(windows, seen, firsts.select("message_id", "p"), new_watermark, batch_id, touched)
             firsts.unpersist()
         finally:
             deliveries.unpersist()
 
-    def _commit(self, windows: DataFrame, seen: DataFrame | None, firsts: DataFrame, watermark: int, batch_id: int) -> None:
+    def _commit(
+        self,
+        windows: DataFrame,
+        seen: DataFrame | None,
+        firsts: DataFrame,
+        watermark: int,
+        batch_id: int,
+        touched: DataFrame | None = None,
+    ) -> None:
+        """Store the batch's state, emit its output, then log the batch as done.
+
+        Finished windows are emitted once.  Without drops no window ever
+        finishes before the input ends, so the windows a batch ``touched``
+        are emitted with their running totals instead (an update log: the
+        latest row of a window is its current total).
+        """
         end_us = F.col("end_bucket") * F.lit(self.spec.slide_us)
         final = watermark == END_OF_INPUT or self.drop_late
         closes = end_us <= F.lit(watermark) if final else F.lit(False)
         path = self._path("windows", batch_id)
         windows.select("*", closes.alias("closed")).write.mode("overwrite").parquet(path)
         stored = self.spark.read.schema(f"{WINDOW_STATE}, closed boolean").parquet(path)
-        self.emit(with_window_bounds(stored.where("closed").drop("closed"), self.spec), batch_id)
+        if touched is not None and not final:
+            out = stored.join(touched.distinct(), ["end_bucket", "airport"], "left_semi")
+        else:
+            out = stored.where("closed")
+        self.emit(with_window_bounds(out.drop("closed"), self.spec), batch_id)
         ids = firsts if seen is None else seen.unionByName(firsts)
         if self.drop_late:
             ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(watermark))

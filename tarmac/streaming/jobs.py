@@ -98,7 +98,11 @@ def _windowed_totals(
     _run_to_end(deliveries, f"{out}/checkpoint", report.process)
     if finish:
         report.flush()
-    return spark.read.schema(f"{TOTALS_SCHEMA}, batch int").parquet(sink).drop("batch")
+    updates = spark.read.schema(f"{TOTALS_SCHEMA}, batch bigint").parquet(sink)
+    latest = updates.groupBy("window_start", "airport").agg(
+        F.max_by(F.struct("window_end", "delay_count", "delay_minutes"), "batch").alias("v")
+    )
+    return latest.select("window_start", "v.window_end", "airport", "v.delay_count", "v.delay_minutes")
 
 
 def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str, finish: bool = True) -> DataFrame:
