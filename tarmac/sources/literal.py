@@ -1,6 +1,6 @@
 """Collections built from rows held by the caller.
 
-Small reference inputs (a handful of airports, a keyword list typed in a
+Small lookup inputs (a handful of airports, a keyword list typed in a
 job's configuration) become DataFrames with an explicit schema, so they
 join and union with table data like any other input.  Nothing here is
 meant for data that grows: large inputs belong in tables.

@@ -160,18 +160,14 @@ def new_first_deliveries(deliveries: DataFrame, seen: DataFrame | None) -> DataF
     return firsts if seen is None else firsts.join(seen.select("message_id"), "message_id", "left_anti")
 
 
-def kept_partials(
-    deliveries: DataFrame, firsts: DataFrame, watermark_us: int, spec: WindowSpec, drop_late: bool = True
-) -> DataFrame:
+def kept_partials(windows: DataFrame, bounds: DataFrame | None, watermark_us: int, spec: WindowSpec) -> DataFrame:
     """Partial window counts of one batch, after the per-arrival drop rule.
 
-    ``firsts`` are the batch's new first deliveries.  Returns end_bucket,
-    airport, delay_count, delay_minutes.
+    ``windows`` are the (late message, window) rows of ``message_windows``;
+    ``bounds`` the batch's ``earliest_arrival_from`` table, or None to keep
+    every row.  Returns end_bucket, airport, delay_count, delay_minutes.
     """
-    late = firsts.where(F.col("delay") > 0)
-    windows = message_windows(late, spec)
-    if drop_late:
-        bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), spec)
+    if bounds is not None:
         joined = join_small(windows, bounds, "end_bucket", "left")
         end_us = F.col("end_bucket") * F.lit(spec.slide_us)
         windows = joined.where(
@@ -277,16 +273,22 @@ class ArrivalWatermarkReport(BatchStateLog):
             firsts = new_first_deliveries(deliveries, seen).persist()
             if self.quarantine is not None:
                 self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
-            partials = kept_partials(deliveries, firsts, watermark, self.spec, self.drop_late)
+            windows = message_windows(firsts.where(F.col("delay") > 0), self.spec)
+            bounds = None
+            if self.drop_late:
+                bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), self.spec).persist()
+            partials = kept_partials(windows, bounds, watermark, self.spec)
             batch_max = deliveries.agg(F.max(_micros("publish_time")).alias("m")).first()["m"]
             new_watermark = max(watermark, batch_max) if batch_max is not None else watermark
             merged = partials if open_prev is None else open_prev.unionByName(partials)
-            windows = merged.groupBy("end_bucket", "airport").agg(
+            totals = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
             touched = None if self.drop_late else partials.select("end_bucket", "airport")
-            self._commit(windows, seen, firsts.select("message_id", "p"), new_watermark, batch_id, touched)
+            self._commit(totals, seen, firsts.select("message_id", "p"), new_watermark, batch_id, touched)
             firsts.unpersist()
+            if bounds is not None:
+                bounds.unpersist()
         finally:
             deliveries.unpersist()
 
