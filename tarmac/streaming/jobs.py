@@ -176,61 +176,72 @@ def watermarked_report(
 
 @job
 def stream_source_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the topic as a stream: every delivery as message_id, publish_time and value, bytes untouched."""
     return source_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_source"))
 
 
 @job
 def stream_sink_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every non-null payload of the stream unchanged on an output topic; returns the topic."""
     return sink_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_sink"))
 
 
 @job
 def stream_drain_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the topic into a table, each delivery written once and acknowledged after the write commits."""
     return drain_topic(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "stream_drain"))
 
 
 @job
 def stream_late_flight_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relay every late-flight message once, payload unchanged, to an output topic."""
     return relay_late_flights(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "late_relay"))
 
 
 @job
 def stream_tumbling_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes of late flights per 5-second window and airport; every message counts."""
     totals = tumbling_totals(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "tumbling_agg"))
     return totals.select("window_start", "window_end", "airport", "delay_minutes")
 
 
 @job
 def stream_sliding_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-flight count per 10-second window every 5 seconds and airport; every message counts."""
     totals = sliding_totals(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "sliding_agg"))
     return totals.select("window_start", "window_end", "airport", "delay_count")
 
 
 @job
 def stream_windowed_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and delay-sum branches co-grouped per 5-second window and airport."""
     return cogrouped_windows(spark, delivery_stream(spark, tables_dir), fresh_dir(spark, "windowed_cogroup"))
 
 
 @job
 def stream_watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late flights per 5-second window, dropping messages the per-arrival watermark has passed."""
     out = fresh_dir(spark, "watermark_late_data")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=False)
 
 
 @job
 def stream_report_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming flagship: finished 5-second windows rendered and published with their bounds."""
     out = fresh_dir(spark, "report_tumbling")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=True)
 
 
 @job
 def stream_report_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming flagship on 10-second windows every 5 seconds, rendered and published."""
     out = fresh_dir(spark, "report_sliding")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.SLIDING_10S_EVERY_5S, publish=True)
 
 
 @job
 def stream_report_tumbling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5-second streaming report appended to a table, one row per finished window and airport."""
     out = fresh_dir(spark, "report_tumbling_table")
     return watermarked_report(spark, delivery_stream(spark, tables_dir), out, arrival.TUMBLING_5S, publish=False)
 
