@@ -12,6 +12,8 @@ String rules follow ``repr``: single quotes unless the text holds a single
 quote and no double quote; backslashes and the chosen quote are escaped;
 tab, newline and carriage return become ``\\t``, ``\\n``, ``\\r``; other
 non-printable characters become ``\\xhh``, ``\\uhhhh`` or ``\\Uhhhhhhhh``.
+Printability follows the JVM's Unicode tables, so characters assigned in
+a Unicode version newer than the JVM's are escaped.
 """
 
 from __future__ import annotations

@@ -1,5 +1,7 @@
 """Python-literal rendering agrees with Python's own repr."""
 
+import unicodedata
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,8 +18,12 @@ def test_known_strings(spark):
     assert got == [repr(s) for s in SAMPLES]
 
 
-# Characters assigned in Unicode 13, so Java's and Python's character tables agree.
-TEXT = st.text(alphabet=st.characters(max_codepoint=0x2FFF, exclude_categories=("Cs", "Cn")), max_size=12)
+# Characters already assigned in Unicode 3.2, so the JVM's and Python's
+# character tables agree on whether they are printable.
+ASSIGNED = st.characters(max_codepoint=0x2FFF, exclude_categories=("Cs", "Cn")).filter(
+    lambda c: unicodedata.ucd_3_2_0.category(c) != "Cn"
+)
+TEXT = st.text(alphabet=ASSIGNED, max_size=12)
 
 
 @settings(max_examples=40, deadline=None)
