@@ -127,10 +127,12 @@ def render_records(df, columns: list[str] | None = None, text: str = "text", pay
 
 
 def sql_python_string_literal(expr: str) -> str:
-    """DuckDB expression: Python's repr of a string without other control characters.
+    """DuckDB expression: Python's repr of a string, for reference SQL over codes and names.
 
-    Covers the quote choice and escapes for backslash, quotes, tab, newline
-    and carriage return; meant for reference SQL over codes and names.
+    Covers the quote choice, backslash and quote escapes, tab, newline and
+    carriage return, the C0 and C1 control characters, the no-break and
+    other Unicode spaces, soft hyphen and byte-order mark; rarer
+    non-printable characters are left as they are.
     """
     # Character code and the SQL literal of its escape (SQL strings keep backslashes as typed);
     # the backslash itself goes first.
