@@ -87,11 +87,10 @@ def field_count(line: Column | str, delimiter: str = ",") -> Column:
 
 def strict_long(text: Column | str) -> Column:
     """The text as a BIGINT when it is a strict integer, else null."""
-    text = _col(text)
-    return F.when(
-        text.rlike(INTEGER_PATTERN),
-        F.regexp_extract(text, INTEGER_PATTERN, 1).try_cast("bigint"),
-    )
+    # One regex pass: no match extracts '', which becomes null; a match always
+    # holds a digit, and try_cast turns values beyond 64 bits into null.
+    digits = F.regexp_extract(_col(text), INTEGER_PATTERN, 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def strict_date(text: Column | str) -> Column:
@@ -137,8 +136,8 @@ def is_late(arr_delay: Column | str = "arr_delay") -> Column:
     return _col(arr_delay) > 0
 
 
-def typed_flight_record(fields: Column | str) -> list[Column]:
-    """The twelve typed columns of a record (see ``FLIGHT_FIELDS``).
+def typed_flight_record(line: Column | str, delimiter: str = ",") -> list[Column]:
+    """The twelve typed columns of a record line (see ``FLIGHT_FIELDS``).
 
     origin and dest keep their text exactly; field 0 is a date; the other
     fields are strict integers.  Field 11 is trimmed like every integer, so a
@@ -146,7 +145,7 @@ def typed_flight_record(fields: Column | str) -> list[Column]:
     """
     out = []
     for index, name in enumerate(FLIGHT_FIELDS):
-        raw = field(fields, index)
+        raw = line_field(line, index, delimiter)
         if index == FLIGHT_DATE:
             out.append(strict_date(raw).alias(name))
         elif index in (ORIGIN, DEST):
@@ -156,9 +155,15 @@ def typed_flight_record(fields: Column | str) -> list[Column]:
     return out
 
 
-def record_is_valid(record_cols: dict[str, Column], n_fields: Column, expected: int = 12) -> Column:
-    """True when the line has exactly ``expected`` fields and every typed field parsed."""
-    ok = n_fields == expected
+def has_at_least_fields(line: Column | str, count: int, delimiter: str = ",") -> Column:
+    """True when the line has ``count`` or more fields (scans only up to that delimiter)."""
+    line = _col(line)
+    return F.lit(True) if count <= 1 else F.substring_index(line, delimiter, count - 1) != line
+
+
+def record_is_valid(record_cols: dict[str, Column], exact_count: Column) -> Column:
+    """True when the line has the right field count and every typed field parsed."""
+    ok = exact_count
     for name in FLIGHT_FIELDS:
         if name in ("origin", "dest"):
             continue

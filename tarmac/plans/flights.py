@@ -17,6 +17,7 @@ from tarmac.functions.render import sql_report_text
 from tarmac.functions.records import (
     FLIGHT_FIELDS,
     is_late,
+    has_at_least_fields,
     record_is_valid,
     split_fields,
     sql_flight_records,
@@ -184,16 +185,18 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_p
     and 5 to 11 strict integers.  Reasons: ``too_few_fields``,
     ``too_many_fields``, ``bad_value``.
     """
-    with_fields = lines.withColumn("fields", split_fields("line"))
-    typed = typed_flight_record("fields")
-    parsed = with_fields.select(*keep, "line", F.size("fields").alias("n_fields"), *typed)
+    enough = has_at_least_fields("line", 12)
+    too_many = has_at_least_fields("line", 13)
+    parsed = lines.select(
+        *keep, "line", enough.alias("_enough"), too_many.alias("_too_many"), *typed_flight_record("line")
+    )
     cols = {name: F.col(name) for name in FLIGHT_FIELDS}
     reason = (
-        F.when(F.col("n_fields") < 12, F.lit("too_few_fields"))
-        .when(F.col("n_fields") > 12, F.lit("too_many_fields"))
-        .when(~record_is_valid(cols, F.col("n_fields")), F.lit("bad_value"))
+        F.when(~F.col("_enough"), F.lit("too_few_fields"))
+        .when(F.col("_too_many"), F.lit("too_many_fields"))
+        .when(~record_is_valid(cols, F.lit(True)), F.lit("bad_value"))
     )
-    return parsed.select("*", reason.alias("reason")).drop("n_fields")
+    return parsed.select("*", reason.alias("reason")).drop("_enough", "_too_many")
 
 
 def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
