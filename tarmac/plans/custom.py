@@ -54,11 +54,16 @@ def late_flight_airports(line_id: int, line: str | None):
     return [(line_id, "origin", fields[3]), (line_id, "dest", fields[4])]
 
 
-def word_predicate(words: frozenset[str]):
-    """True for a token in ``words``, None otherwise."""
+def word_predicate(words):
+    """True for a token in ``words``, None otherwise.
+
+    ``words`` is a set, or a Spark broadcast variable holding one (shipped
+    once per executor instead of inside every task).
+    """
 
     def predicate(token: str | None):
-        return True if token in words else None
+        chosen = words.value if hasattr(words, "value") else words
+        return True if token in chosen else None
 
     return predicate
 
@@ -85,8 +90,9 @@ def udf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def udf_filter(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Tokens kept by a Python predicate: membership in a keyword list."""
     words = small_word_set(list_words(tables.keyword_lists(spark, tables_dir), list_name))
+    shipped = spark.sparkContext.broadcast(words)
     toks = tokens(tables.text_lines(spark, tables_dir))
-    return udfs.filter_rows(toks, word_predicate(words), ["token"])
+    return udfs.filter_rows(toks, word_predicate(shipped), ["token"])
 
 
 @job
