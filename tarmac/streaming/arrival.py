@@ -218,7 +218,8 @@ class BatchStateLog:
         log = self._log()
         if log is None:
             return None, NO_WATERMARK
-        last = log.where(F.col("batch_id") < batch_id).agg(F.max_by(F.struct("batch_id", "watermark"), "batch_id").alias("m")).first()["m"]
+        earlier = log.where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max_by(F.struct("batch_id", "watermark"), "batch_id").alias("m")).first()["m"]
         if last is None:
             return None, NO_WATERMARK
         return last["batch_id"], last["watermark"]
@@ -233,7 +234,6 @@ class BatchStateLog:
         entry.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/log")
 
 
-
 class ArrivalWatermarkReport(BatchStateLog):
     """State and output handling of the per-arrival watermark report.
 
