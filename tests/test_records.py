@@ -67,3 +67,15 @@ def test_utf8_decoding_never_raises(spark):
 def test_short_and_bad_lines_parse_to_null(spark, line, dest, delay):
     row = with_flight_fields(spark.createDataFrame([(line,)], "line string")).first()
     assert (row.dest, row.arr_delay) == (dest, delay)
+
+
+def test_junk_in_unread_fields_does_not_matter(spark):
+    from tarmac.plans.reports import delay_report
+
+    lines = [
+        ("2024-03-01,??,x,JFK,LAX,NA,?,-,5,NA,junk,z",),
+        ("2024-03-01,1,1,JFK,LAX,1,1,1,7,60,100,2,extra free text, with commas",),
+        ("2024-03-01,1,1,JFK,LAX,1,1,1,0,60,100,3",),
+    ]
+    report = delay_report(with_flight_fields(spark.createDataFrame(lines, "line string"))).collect()
+    assert [tuple(r) for r in report] == [("LAX", 2, 12)]

@@ -143,3 +143,13 @@ def test_native_state_windows_match_reference_sql(spark, data_root, scratch):
     got = windows.latest_rows(spark, f"{scratch}/changelog", ["window_start", "airport"], jobs.TOTALS_SCHEMA)
     sql = "SELECT window_start, window_end, airport, delay_count, delay_minutes FROM (" + jobs.windows_sql(5, 5, False) + ")"
     assert_same_bag(spark_rows(got.select("window_start", "window_end", "airport", "delay_count", "delay_minutes")), duckdb_rows(tables_dir, sql))
+
+
+def test_event_on_a_boundary_opens_the_next_window(spark, scratch):
+    src = os.path.join(scratch, "topic")
+    _land(spark, src, "a", [_delivery(1, 5, 5, 3)])
+    tumbling = jobs.tumbling_totals(spark, topic.read_topic_stream(spark, src), os.path.join(scratch, "t"))
+    sliding = jobs.sliding_totals(spark, topic.read_topic_stream(spark, src), os.path.join(scratch, "s"))
+    assert [(r.window_start - EPOCH).total_seconds() for r in tumbling.collect()] == [5]
+    assert sorted((r.window_start - EPOCH).total_seconds() for r in sliding.collect()) == [0, 5]
+    assert sorted((r.window_end - EPOCH).total_seconds() for r in sliding.collect()) == [10, 15]
