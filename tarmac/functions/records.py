@@ -43,8 +43,9 @@ DEP_DELAY = 6
 ARR_DELAY = 8
 AIR_TIME = 9
 
-# Outer ASCII white space, optional sign, ASCII digits (Java regex syntax).
-INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*\z"
+# The white space an integer field may carry around it: space, tab, newline,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -87,10 +88,15 @@ def field_count(line: Column | str, delimiter: str = ",") -> Column:
 
 def strict_long(text: Column | str) -> Column:
     """The text as a BIGINT when it is a strict integer, else null."""
-    # One regex pass: no match extracts '', which becomes null; a match always
-    # holds a digit, and try_cast turns values beyond 64 bits into null.
-    digits = F.regexp_extract(_col(text), INTEGER_PATTERN, 1)
-    return F.nullif(digits, F.lit("")).try_cast("bigint")
+    # No regex: trim exactly the white-space set of the rule, require a sign or
+    # digit first and a digit last (try_cast alone would also skip control
+    # characters at the ends), and let try_cast reject anything else inside,
+    # decimals and values beyond 64 bits included.
+    trimmed = F.btrim(_col(text), F.lit(WHITE_SPACE))
+    first = F.substring(trimmed, 1, 1)
+    last = F.substring(trimmed, -1, 1)
+    shaped = (first.isin("+", "-") | ((first >= "0") & (first <= "9"))) & (last >= "0") & (last <= "9")
+    return F.when(shaped, trimmed.try_cast("bigint"))
 
 
 def strict_date(text: Column | str) -> Column:

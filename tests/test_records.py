@@ -26,6 +26,14 @@ INTEGER_CASES = [
     ("١٢", None),
     ("+-5", None),
     ("1 2", None),
+    ("\x0112", None),
+    ("12\x00", None),
+    ("\xa012", None),
+    ("7.", None),
+    (".5", None),
+    ("+", None),
+    ("-", None),
+    ("\v+12\f", 12),
 ]
 
 
