@@ -85,8 +85,10 @@ def redelivery_rate(messages: DataFrame) -> DataFrame:
 
 def daily_delays(lines: DataFrame) -> DataFrame:
     """Per flight date and destination: late flights and their delay minutes (valid records only)."""
-    records = classify_lines(lines).where(F.col("reason").isNull())
-    late = records.where(F.col("arr_delay") > 0)
+    records = classify_lines(lines)
+    # Lateness is cheap to test, so it filters first; full validity is then
+    # checked only for late lines.
+    late = records.where(F.col("arr_delay") > 0).where(F.col("reason").isNull())
     return late.groupBy("flight_date", F.col("dest").alias("airport")).agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("arr_delay").alias("delay_minutes")
     )
