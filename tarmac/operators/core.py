@@ -3,7 +3,7 @@
 Each operator is a plain function from DataFrames to a DataFrame, so jobs
 chain them with ``DataFrame.transform``.  They are declared with built-in
 Spark expressions only; Catalyst pushes filters and prunes columns through
-them, and none of them forces a partitioning or collects to the driver.
+them, and none of them forces a partitioning or collects to the Spark driver.
 Stateless operators work unchanged on streaming DataFrames.
 """
 

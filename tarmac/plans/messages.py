@@ -48,7 +48,7 @@ def first_delivery(records: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def late_message_keys(messages: DataFrame) -> DataFrame:
-    """Late messages, judged on their first delivery: ``message_id, dest, arr_delay``.
+    """Late messages, as their first delivery says: ``message_id, dest, arr_delay``.
 
     Parsing runs before the shuffle on message_id, so only narrow columns
     (never payloads) move.

@@ -362,7 +362,7 @@ def start_batches(
 class LateFlightRelay(BatchStateLog):
     """Relay every late-flight message once, its payload unchanged.
 
-    Lateness is judged on a message's first delivery; the ids of messages
+    Lateness is decided by a message's first delivery; the ids of messages
     already seen are kept so a later redelivery is never relayed again.
     ``publish(rows, batch_id)`` receives ``message_id, value`` rows and must
     write them idempotently for that batch id; ``quarantine`` likewise gets
