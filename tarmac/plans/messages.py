@@ -113,19 +113,19 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Registered jobs.
 
 
-@job
+@job(name="quarantine_flight_messages")
 def run_quarantine_flight_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine side output of the stream jobs, over the topic archive."""
     return quarantine_messages(tables.flight_messages(spark, tables_dir))
 
 
-@job
+@job(name="distinct_messages")
 def run_distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic deliveries collapsed to one row per message."""
     return distinct_messages(tables.flight_messages(spark, tables_dir))
 
 
-@job
+@job(name="decode_messages")
 def run_decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads decoded and split; null and non-UTF-8 payloads go to quarantine."""
     out = fresh_dir(spark, "decode_messages")

@@ -38,15 +38,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def job(fn: Callable) -> Callable:
-    """Mark a registered job ``fn(spark, tables_dir, ...)``: configure the session first."""
+# Jobs by name, filled as the job modules are imported (see ``tarmac.__main__``).
+JOBS: dict[str, Callable] = {}
 
-    @functools.wraps(fn)
-    def run(spark: SparkSession, *args, **kwargs):
-        configure(spark)
-        return fn(spark, *args, **kwargs)
 
-    return run
+def job(fn: Callable | None = None, *, name: str | None = None):
+    """Mark ``fn(spark, tables_dir, ...)`` as a job: configure the session first.
+
+    The job is also recorded in ``JOBS`` under ``name`` (default: the
+    function's name), so the command line can run it.
+    """
+
+    def wrap(f: Callable) -> Callable:
+        @functools.wraps(f)
+        def run(spark: SparkSession, *args, **kwargs):
+            configure(spark)
+            return f(spark, *args, **kwargs)
+
+        JOBS[name or f.__name__] = run
+        return run
+
+    return wrap(fn) if fn is not None else wrap
 
 
 def scratch_root(spark: SparkSession) -> str:
