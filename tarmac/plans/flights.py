@@ -16,6 +16,7 @@ from tarmac.functions import nested, render
 from tarmac.functions.render import sql_report_text
 from tarmac.functions.records import (
     FLIGHT_FIELDS,
+    WHITE_SPACE,
     is_late,
     has_at_least_fields,
     record_is_valid,
@@ -254,7 +255,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     return records.groupBy("file_path").agg(
         F.any_value("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(F.col("line").rlike(r"^\s*\z")).alias("blank_lines"),
+        F.count_if(F.btrim("line", F.lit(WHITE_SPACE)) == "").alias("blank_lines"),
         F.count_if(usable).alias("usable_lines"),
         F.count_if(is_late("arr_delay")).alias("late_lines"),
         F.bool_or((F.col("line_no") == 1) & usable).alias("first_line_usable"),
