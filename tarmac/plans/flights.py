@@ -18,6 +18,7 @@ from tarmac.functions.records import (
     FLIGHT_FIELDS,
     WHITE_SPACE,
     is_late,
+    is_usable,
     has_at_least_fields,
     record_is_valid,
     split_fields,
@@ -251,7 +252,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     so tasks combine their share before the shuffle.
     """
     records = with_flight_fields(lines)
-    usable = F.col("arr_delay").isNotNull()
+    usable = is_usable("arr_delay")
     return records.groupBy("file_path").agg(
         F.any_value("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("total_lines"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.records import is_late, sql_flight_records, with_flight_fields
+from tarmac.functions.records import is_late, is_usable, sql_flight_records, with_flight_fields
 from tarmac.plans.flights import TYPED_FLIGHT_RECORDS_SQL, classify_lines
 from tarmac.plans.messages import first_delivery
 from tarmac.session import job
@@ -29,7 +29,7 @@ from tarmac.sources import tables
 
 def late_arrival_rate(lines: DataFrame) -> DataFrame:
     """Per destination: usable and late arrivals, late share, mean minutes late."""
-    records = with_flight_fields(lines).where(F.col("arr_delay").isNotNull())
+    records = with_flight_fields(lines).where(is_usable("arr_delay"))
     late = is_late("arr_delay")
     grouped = records.groupBy(F.col("dest").alias("airport")).agg(
         F.count(F.lit(1)).alias("usable_arrivals"),

@@ -46,3 +46,12 @@ def test_tuple_of_one_and_nested_types(spark):
         python_tuple_literal([(F.col("a"), T.ArrayType(T.LongType())), (F.col("b"), T.BooleanType())])
     ).first()[0]
     assert (one, many) == (repr(("x",)), repr(([1, 2], True)))
+
+
+def test_render_records_of_any_columns(spark):
+    from tarmac.functions.render import render_records
+
+    df = spark.createDataFrame([("a'b", 3, [1, 2]), ("x", None, [])], "s string, n bigint, l array<bigint>")
+    rows = render_records(df).collect()
+    assert [r.text for r in rows] == [repr(("a'b", 3, [1, 2])), repr(("x", None, []))]
+    assert [bytes(r.payload) for r in rows] == [r.text.encode("utf-8") for r in rows]

@@ -153,3 +153,20 @@ def test_event_on_a_boundary_opens_the_next_window(spark, scratch):
     assert [(r.window_start - EPOCH).total_seconds() for r in tumbling.collect()] == [5]
     assert sorted((r.window_start - EPOCH).total_seconds() for r in sliding.collect()) == [0, 5]
     assert sorted((r.window_end - EPOCH).total_seconds() for r in sliding.collect()) == [10, 15]
+
+
+def test_ingest_lands_valid_records_and_rejects(spark, scratch):
+    from tarmac.streaming import ingest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "feed", "dt=2024-03-01"))
+    with open(os.path.join(landing, "feed", "dt=2024-03-01", "a.csv"), "w", newline="") as f:
+        f.write("flight_date,airline_id\r\n2024-03-01,1,2,JFK,LAX,1,2,3,4,5,6,7\r\n\r\n")
+    table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "checkpoint")
+    ingest.start_ingest(spark, landing, table, checkpoint).awaitTermination()
+    valid = [tuple(r) for r in ingest.ingested_records(spark, table).select("file_path", "dest", "row_id").collect()]
+    rejects = sorted(r.reason for r in ingest.ingested_rejects(spark, table).collect())
+    assert valid == [("feed/dt=2024-03-01/a.csv", "LAX", 7)]
+    assert rejects == ["too_few_fields", "too_few_fields"]
+    ingest.start_ingest(spark, landing, table, checkpoint).awaitTermination()
+    assert ingest.ingested_records(spark, table).count() == 1
