@@ -36,7 +36,6 @@ from tarmac.sources.text import read_text_lines, write_text_lines
 FEEDS = ("feed_east", "feed_west", "feed_partner")
 
 
-@job
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.flight_file_lines(spark, tables_dir)
 

@@ -28,7 +28,6 @@ from tarmac.streaming import arrival
 ARCHIVE_FILE = "flight_messages.parquet"
 
 
-@job
 def delivery_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic archive in ``tables_dir`` as a stream of deliveries."""
     return topic.read_topic_stream(
@@ -135,8 +134,6 @@ def cogrouped_windows(spark: SparkSession, deliveries: DataFrame, out: str) -> D
 # Windowed reports with the per-arrival watermark.
 
 
-
-
 def _as_messages(rows: DataFrame) -> DataFrame:
     text = render.report_text(F.col("airport"), F.col("delay_count"), F.col("delay_minutes"))
     return rows.select("*", F.encode(text, "UTF-8").alias("payload"), F.current_timestamp().alias("publish_time"))
