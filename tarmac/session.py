@@ -63,12 +63,18 @@ def job(fn: Callable | None = None, *, name: str | None = None):
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, set up once if missing."""
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the setting still names the folder.
+        context = None
+    root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
         if not root:
             root = tempfile.mkdtemp(prefix="tarmac-")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
