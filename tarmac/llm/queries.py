@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, exact, mixture, quality, toxicity
+from tarmac.llm import contamination, exact, mixture, quality, similar, toxicity
 from tarmac.session import configure
 
 DECISION_SCORE = 0.3
@@ -80,3 +80,8 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which row stands for each document among its exact copies."""
     return exact.find_copies(read_table(spark, tables_dir, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar.group_similar(read_table(spark, tables_dir, "documents"), words=3, percent=90)
