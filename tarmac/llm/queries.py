@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, exact, mixture, quality, similar, toxicity
+from tarmac.llm import contamination, exact, mixture, passages, quality, similar, tokens, toxicity
 from tarmac.session import configure
 
 DECISION_SCORE = 0.3
@@ -85,3 +85,13 @@ def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar.group_similar(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    return tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokens.load_pieces())
+
+
+def find_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages of 50 words or more that occur elsewhere too."""
+    return passages.find_repeated_passages(read_table(spark, tables_dir, "documents"))
