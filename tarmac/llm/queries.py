@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, exact, mixture, passages, quality, similar, tokens, toxicity
+from tarmac.llm import contamination, exact, html, mixture, passages, quality, similar, tokens, toxicity
 from tarmac.session import configure
 
 DECISION_SCORE = 0.3
@@ -95,3 +95,9 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with passages of 50 words or more that occur elsewhere too."""
     return passages.find_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    texts = html.extract_text(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
