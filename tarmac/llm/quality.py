@@ -62,8 +62,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_
 
     sample = sample_labelled(documents, labels, rows)
     table = sample.mapInArrow(features, "doc_id long, features array<int>, label int").toArrow().sort_by("doc_id")
-    lists = table["features"].combine_chunks()
-    found = [np.asarray(x.values, dtype=np.int64) for x in lists]
+    found = [x.values.to_numpy() for x in table["features"].combine_chunks()]
     return fit_ftrl(found, table["label"].to_numpy(), BUCKETS)
 
 

@@ -1,15 +1,18 @@
 """Near-duplicate texts: an exact Jaccard join over word shingles.
 
-Two sets with a Jaccard similarity of ``percent`` share most of their rarest
-shingles: each must hold ``level`` of them among the first few (its prefix) of
-the other.  A document whose prefix has frequent shingles would meet many
-others there, so it gets a longer prefix and a higher level, and only documents
-that share that many prefix shingles are compared in full.
-
-Groups of near copies aren't compared pair by pair.  In each bucket of documents
-with one prefix shingle, a leader is compared with the rest; then the leader
-leaves, and buckets go on only while they hold documents not known to belong
-together.  So every pair is either compared or already in one group.
+Similar sets share most of their shingles, so they must also share some of the
+first few in a common order, rarest first: their prefixes.  A prefix that is
+longer by n shingles must have n more in common.  A document whose prefix has
+frequent shingles would meet many others there, so it gets a longer prefix and
+a higher level, and only documents that share that many prefix shingles are
+compared in full.
+
+Groups of near copies aren't written out pair by pair.  In each bucket of
+documents with one prefix shingle, the first is compared with the rest and
+leaves.  That is repeated while it joins many of them, and buckets whose
+members all belong together are done.  What is left is compared in blocks of
+bounded size, where a task counts the common shingles of all its documents at
+once.  So every pair is either compared or already in one group.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from tarmac.llm.components import connect
 from tarmac.llm.words import hash_texts, mix, shingle_set
 from tarmac.session import materialize
 
-MAX_LEVEL = 8
+LEVELS = (1 / 16, 1 / 8, 1 / 4)  # prefix shingles to share, as parts of those that similar sets share
 # Frequent shingles whose counts steer the order of prefixes; others count as rare.
-FREQUENT = 50_000
+FREQUENT = 200_000
 _FLUSH = 2_000_000
+BLOCK = 512  # documents of a bucket on each side of a block comparison
 
 
 def _sets(texts, words: int):
@@ -49,7 +53,7 @@ def frequent_shingles(documents: DataFrame, words: int, most: int = FREQUENT) ->
 
         def flush():
             keys, counts = np.unique(np.concatenate(waiting), return_counts=True)
-            common = counts >= max(3, len(waiting) // 200)
+            common = counts > 2
             return pa.RecordBatch.from_arrays([pa.array(keys[common].view(np.int64)), pa.array(counts[common])], ["shingle", "n"])
 
         for batch in batches:
@@ -76,7 +80,7 @@ def _prefix(shingles: np.ndarray, percent: int, keys: np.ndarray, counts: np.nda
     others = np.where(keys[at] == shingles, counts[at], 0) if len(keys) else np.zeros(len(shingles), int)
     order = np.lexsort((shingles, others))
     needed = (percent * len(shingles) + 99) // 100
-    levels = np.arange(1, min(MAX_LEVEL, needed) + 1)
+    levels = np.unique((needed * np.array(LEVELS)).astype(int).clip(1))
     sizes = len(shingles) - needed + levels
     cost = np.cumsum(others[order])[sizes - 1] / levels + sizes
     best = int(np.argmin(cost))
@@ -94,15 +98,18 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
             for found in _sets(batch["text"].to_pylist(), words):
                 if len(found):
                     set_key = int(mix(np.bitwise_xor.reduce(mix(found)) + found.sum(dtype=np.uint64)[None]).view(np.int64)[0])
-                    rows.append((len(found), set_key, *_prefix(found, percent, keys, counts)))
+                    level, prefix = _prefix(found, percent, keys, counts)
+                    # Prefixes only filter, so four bytes a shingle do; where two become equal, fewer are asked for.
+                    short = prefix.astype(np.uint32)
+                    rows.append((len(found), set_key, level - len(short) + len(np.unique(short)), short))
                 else:
-                    rows.append((0, None, 0, found))
+                    rows.append((0, None, 0, found.astype(np.uint32)))
             sizes, set_keys, levels, prefixes = zip(*rows, strict=True) if rows else ((), (), (), ())
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(set_keys, pa.int64()), pa.array(levels, pa.int32())]
-            columns.append(pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())))
+            columns.append(pa.array([p.view(np.int32) for p in prefixes], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "level", "prefix"])
 
-    schema = "doc_id long, n_shingles long, set_key long, level int, prefix array<long>"
+    schema = "doc_id long, n_shingles long, set_key long, level int, prefix array<int>"
     return materialize(documents.selectExpr("doc_id", "cast(text AS binary) AS text").mapInArrow(sign, schema), "signatures")
 
 
@@ -115,7 +122,7 @@ def _shingles_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     texts = documents.selectExpr("doc_id", "cast(text AS binary) AS text").join(ids, "doc_id", "left_semi")
-    return materialize(texts.mapInArrow(collect, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingles")
+    return materialize(texts.mapInArrow(collect, "doc_id long, shingles array<long>"), "shingles")
 
 
 def _similar(pairs: DataFrame, signatures: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -125,8 +132,9 @@ def _similar(pairs: DataFrame, signatures: DataFrame, shingles: DataFrame, perce
         return table.select(*(F.col(c).alias(name if c == "doc_id" else f"{c}_{name}") for c in table.columns))
 
     short = signatures.select("doc_id", "n_shingles", "level", "prefix")
+    # Written first, so that their size is known and short lists of pairs are broadcast.
     likely = (
-        pairs.distinct()
+        materialize(pairs.distinct(), "pairs")
         .join(side("a", short), "a")
         .join(side("b", short), "b")
         .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
@@ -135,10 +143,110 @@ def _similar(pairs: DataFrame, signatures: DataFrame, shingles: DataFrame, perce
     )
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    full = likely.join(side("a", shingles), "a").join(side("b", shingles), "b").withColumn("common", common)
+    full = materialize(likely, "likely").join(side("a", shingles), "a").join(side("b", shingles), "b").withColumn("common", common)
     return full.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def _buckets(signatures: DataFrame, percent: int) -> DataFrame:
+    """(bucket, doc_id): sets of documents that share a shingle of their shortest prefixes.
+
+    Copies of a passage share many shingles; equal sets are one bucket.
+    """
+    same = Window.partitionBy("token")
+    shortest = F.col("n_shingles") - F.floor((percent * F.col("n_shingles") + 99) / 100) + 1
+    members = signatures.select(F.explode(F.slice("prefix", 1, shortest.cast("int"))).alias("token"), "doc_id").select(
+        "doc_id",
+        (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"),
+        F.bit_xor(F.xxhash64("doc_id")).over(same).alias("bucket"),
+        F.count("*").over(same).alias("size"),
+    )
+    return materialize(members.where("shared").select(F.xxhash64("bucket", "size").alias("bucket"), "doc_id").distinct(), "buckets")
+
+
+def _still_apart(buckets: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
+    """(members of buckets that span several groups, pairs of members in different groups)"""
+    in_order = Window.partitionBy("bucket").orderBy("doc_id")
+    bucket = Window.partitionBy("bucket")
+    left = (
+        buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("several", F.min("component").over(bucket) < F.max("component").over(bucket))
+    )
+    left = materialize(left.where("several").drop("several"), "apart")
+    groups = left.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("n"))
+    pairs = groups.groupBy("bucket").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    return left, int(pairs.agg(F.sum("pairs")).first()[0] or 0)
+
+
+def _first_with_others(members: DataFrame) -> DataFrame:
+    """(a, b): each bucket's first member with those of other groups."""
+    first = members.where("place = 1").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
+    met = first.join(members, "bucket").where("component_a <> component")
+    return met.select("a", F.col("doc_id").alias("b"))
+
+
+def _common(lists: pa.ListArray) -> np.ndarray:
+    """How many values each two of some lists of distinct values have in common."""
+    sizes = lists.value_lengths().to_numpy()
+    _, column, seen = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)[seen[column] > 1]  # the others are common to no two
+    _, column = np.unique(column[seen[column] > 1], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        rows, places = np.unique(row[part], return_inverse=True)
+        present = np.zeros((len(rows), 4096), np.float32)
+        present[places, column[part] - start] = 1
+        common[np.ix_(rows, rows)] += present @ present.T
+    return common
+
+
+def _compare_blocks(members: DataFrame, signatures: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar members of each bucket, without listing all pairs."""
+
+    def choose(table: pa.Table) -> pa.Table:
+        """Members that share enough of their prefixes with one of another group."""
+        level, size, group = (table[c].to_numpy() for c in ("level", "n_shingles", "component"))
+        likely = _common(table["prefix"].combine_chunks()) >= np.minimum(level[:, None], level[None, :])
+        likely &= 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
+        likely &= group[:, None] != group[None, :]
+        return table.select(["bucket", "low", "high", "doc_id"]).filter(pa.array(likely.any(axis=1)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        lists = table["shingles"].combine_chunks()
+        common, sizes = _common(lists), lists.value_lengths().to_numpy()
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        np.fill_diagonal(linked, True)
+        smallest = np.arange(len(sizes))
+        while True:
+            found = np.where(linked, smallest[None, :], len(sizes)).min(axis=1)
+            if (found == smallest).all():
+                break
+            smallest = found
+        ids = table["doc_id"].to_numpy()
+        return pa.table({"a": ids[smallest], "b": ids}).filter(pa.array(smallest != np.arange(len(sizes))))
+
+    # Buckets of near copies overlap in most of their members: each is merged into the
+    # largest one that any of its members is in, so that a document's set is sent to few.
+    same = Window.partitionBy("bucket")
+    sized = members.withColumn("largest", F.struct(F.count("*").over(same).alias("size"), "bucket"))
+    sized = sized.withColumn("largest", F.max("largest").over(Window.partitionBy("doc_id"))).withColumn("largest", F.max("largest").over(same))
+    merged = sized.select(F.col("largest.bucket").alias("bucket"), "doc_id", "component").distinct()
+    members = merged.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
+    side = F.floor((F.col("place") - 1) / BLOCK).cast("int")
+    sides = F.max(side).over(Window.partitionBy("bucket"))
+    others = F.explode(F.sequence(F.lit(0), "sides")).alias("other")
+    placed = members.select("bucket", "doc_id", "component", side.alias("side"), sides.alias("sides")).select("*", others)
+    blocks = placed.select("bucket", "doc_id", "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    block = ["bucket", "low", "high"]
+    signed = blocks.join(signatures.select("doc_id", "n_shingles", "level", "prefix"), "doc_id")
+    chosen = signed.groupBy(*block).applyInArrow(choose, "bucket long, low int, high int, doc_id long")
+    return materialize(chosen, "likely").join(shingles, "doc_id").groupBy(*block).applyInArrow(compare, "a long, b long")
+
+
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -151,51 +259,23 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     signatures = _signatures(documents, words, percent)
     # Equal sets are one class from here on, whatever their number.
     classes = signatures.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    distinct = materialize(signatures.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "distinct")
-    total = distinct.count()
-
-    bucket = Window.partitionBy("token")
-    buckets = distinct.select(F.explode("prefix").alias("token"), "doc_id")
-    buckets = buckets.withColumn("leader", F.min("doc_id").over(bucket)).withColumn("last", F.max("doc_id").over(bucket))
-    buckets = materialize(buckets.where("leader <> last").select("token", "doc_id", "leader"), "buckets")
+    buckets = _buckets(signatures.join(classes.select("doc_id"), "doc_id", "left_semi"), percent)
     shingles = _shingles_of(documents, buckets.select("doc_id").distinct(), words)
 
-    components = None
-    pairs = buckets.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-    while pairs is not None:
-        links = _similar(pairs, distinct, shingles, percent)
-        if components is not None:
-            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = materialize(connect(links), "components")
-        buckets, pairs = _next_pairs(buckets, components, total)
+    components = documents.sparkSession.createDataFrame([], "node long, component long")
+    before, (left, apart) = None, _still_apart(buckets, components)
+    while apart:
+        if before is None or apart < before / 2:
+            links = _similar(_first_with_others(left), signatures, shingles, percent)
+            rest = left.where("place > 1").select("bucket", "doc_id")
+        else:
+            links, rest = _compare_blocks(left, signatures, shingles, percent), None
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = materialize(connect(links.unionByName(known)), "components")
+        if rest is None:
+            break
+        before, (left, apart) = apart, _still_apart(rest, components)
 
     named = signatures.join(classes.withColumnRenamed("doc_id", "first"), "set_key", "left")
     named = named.join(components.withColumnRenamed("node", "first"), "first", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
-
-
-def _next_pairs(buckets: DataFrame, components: DataFrame, total: int) -> tuple[DataFrame, DataFrame | None]:
-    """Buckets without their leaders, where groups are still apart, and the pairs to compare."""
-    bucket = Window.partitionBy("token")
-    left = (
-        buckets.where("doc_id <> leader")
-        .select("token", "doc_id")
-        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("leader", F.min("doc_id").over(bucket))
-        .withColumn("apart", F.min("component").over(bucket) != F.max("component").over(bucket))
-        .where("apart")
-    )
-    left = materialize(left, "buckets")
-    groups = left.groupBy("token", "component").count().groupBy("token").agg(F.sum("count").alias("n"), F.sum(F.col("count") ** 2).alias("same"))
-    apart = groups.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()[0]
-    if not apart:
-        return left, None
-    buckets = left.select("token", "doc_id", "leader")
-    if apart <= total:
-        # So few pairs are left that one more round compares them all.
-        a = left.select("token", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-        b = left.select("token", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-        return buckets.limit(0), a.join(b, "token").where("a < b AND component_a <> component_b").select("a", "b")
-    of_leader = left.where("doc_id = leader").select("token", F.col("component").alias("leading"))
-    return buckets, left.join(of_leader, "token").where("component <> leading").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))

@@ -126,7 +126,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     for row, fired in enumerate(table["votes"].combine_chunks()):
         votes[row, np.asarray(fired.values, dtype=np.int64)] = 1
     posteriors = label_posteriors(votes)
-    found = [np.asarray(x.values, dtype=np.int64) for x in table["features"].combine_chunks()]
+    found = [x.values.to_numpy() for x in table["features"].combine_chunks()]
     return fit_ftrl(found, posteriors, BUCKETS)
 
 
