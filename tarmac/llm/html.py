@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Of these, equal siblings are told apart by their order.
+CONTAINERS = frozenset("div section table ul ol dl center".split())
 # Elements that never hold article text.
 FURNITURE = frozenset("head nav footer aside form menu dialog fieldset button select".split())
 # Words in a class or id that mark furniture.
@@ -53,6 +56,7 @@ def read_blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
     blocks: list[tuple[str, bool, bool, str]] = []
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, article, furniture
     pieces: list[str] = []
+    siblings: Counter[str] = Counter()
 
     def flush():
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -82,7 +86,11 @@ def read_blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
         names = sorted({w for found in _NAMES.findall(mark[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w})
         _, path, article, furniture = stack[-1]
         furniture = furniture or tag in FURNITURE or tag == "header" and not article or not FURNITURE_NAMES.isdisjoint(names)
-        stack.append((tag, f"{path}/{'.'.join([tag, *names])}", article or tag in ("article", "main"), furniture))
+        path = f"{path}/{'.'.join([tag, *names])}"
+        if tag in CONTAINERS:
+            siblings[path] += 1
+            path += f"~{siblings[path]}"
+        stack.append((tag, path, article or tag in ("article", "main"), furniture))
     pieces.append(page[at:])
     flush()
     return blocks

@@ -4,7 +4,7 @@ Only suffixes at chosen positions are kept: those where a run of ``ANCHOR``
 words has the smallest hash among its neighbours.  Equal passages choose equal
 positions, and every passage of ``MIN_WORDS`` words has at least one.  Sorted,
 suffixes with a long common beginning are neighbours; each is compared with the
-next, and the match extended to the left and right.
+next few, and the match extended to the left and right.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tarmac.session import materialize
 
 MIN_WORDS = 50
 ANCHOR = 20
+NEIGHBOURS = 16  # suffixes on each side that one is compared with
 _REACH = MIN_WORDS - ANCHOR  # words that a passage can have before its first chosen position, at most
 
 
@@ -82,27 +83,36 @@ def _table(column, width: int) -> tuple[np.ndarray, np.ndarray]:
     return padded, sizes
 
 
-def _common(table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Words that each row and the next have in common from the start."""
-    equal = table[1:] == table[:-1]
+def _common(table: np.ndarray, sizes: np.ndarray, step: int) -> np.ndarray:
+    """Words that each row and the one ``step`` rows on have in common from the start."""
+    equal = table[step:] == table[:-step]
     run = np.where(equal.all(axis=1), table.shape[1], equal.argmin(axis=1))
-    return np.minimum(run, np.minimum(sizes[1:], sizes[:-1]))
+    return np.minimum(run, np.minimum(sizes[step:], sizes[:-step]))
 
 
 def _compare_neighbours(batches):
-    last = None
+    """The longest match of each suffix with its neighbours, in sorted order."""
+    kept = None
     for batch in batches:
         if not len(batch):
             continue
-        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-        last = batch.slice(len(batch) - 1)
+        rows = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+        kept = rows.slice(max(0, len(rows) - NEIGHBOURS))
         anchors, at, ids = (rows[c].to_numpy() for c in ("anchor", "at", "doc_id"))
-        right = _common(*_table(rows["after"], MIN_WORDS))
-        left = _common(*_table(rows["before"], _REACH))
-        match = np.flatnonzero((anchors[1:] == anchors[:-1]) & (right >= ANCHOR) & (left + right >= MIN_WORDS))
-        for side in (match, match + 1):
-            columns = [pa.array(ids[side]), pa.array((at[side] - left[match]).astype(np.int32)), pa.array((at[side] + right[match]).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
+        after, before = _table(rows["after"], MIN_WORDS), _table(rows["before"], _REACH)
+        left, right = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
+        for step in range(1, min(NEIGHBOURS + 1, len(rows))):
+            same = anchors[step:] == anchors[:-step]
+            if not same.any():
+                break
+            r, b = _common(*after, step), _common(*before, step)
+            for side in (slice(None, -step), slice(step, None)):
+                better = same & (r >= ANCHOR) & (r + b > left[side] + right[side])
+                left[side] = np.where(better, b, left[side])
+                right[side] = np.where(better, r, right[side])
+        match = np.flatnonzero(left + right >= MIN_WORDS)
+        columns = [pa.array(ids[match]), pa.array((at - left)[match].astype(np.int32)), pa.array((at + right)[match].astype(np.int32))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
 
 
 def find_repeated_passages(documents: DataFrame) -> DataFrame:

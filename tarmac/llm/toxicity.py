@@ -24,8 +24,8 @@ BUCKETS = 1 << 18
 STEMS = (4, 5, 6, 7, 8)  # lengths in bytes of the word beginnings in patterns
 LEVELS = 3  # different words with one beginning that are told apart
 VOTERS = 400
-MIN_SUPPORT = 5  # toxic texts a voter must occur in
-MIN_PRECISION = 0.6
+MIN_SUPPORT = 8  # toxic texts a voter must occur in
+MIN_PRECISION = 0.9
 
 # Letters and digits of ASCII in lower case and all other bytes from 128; the rest separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -127,7 +127,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
         votes[row, np.asarray(fired.values, dtype=np.int64)] = 1
     posteriors = label_posteriors(votes)
     found = [x.values.to_numpy() for x in table["features"].combine_chunks()]
-    return fit_ftrl(found, posteriors, BUCKETS)
+    return fit_ftrl(found, posteriors, BUCKETS, alpha=0.2, l1=2.0)
 
 
 def score_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
