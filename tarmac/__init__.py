@@ -3,7 +3,7 @@
 Subpackages:
 
 * ``functions``: column expressions (record parsing, rendering, nesting);
-* ``operators``: composable DataFrame operators (filters, co-group, UDFs, joins);
+* ``operators``: composable DataFrame operators (filters, co-group, UDFs);
 * ``sources``: tables, text files, warehouse tables and message topics;
 * ``plans``: the batch jobs, each a function of (spark, tables folder);
 * ``streaming``: Structured Streaming jobs over message topics and landing folders.

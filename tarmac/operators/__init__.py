@@ -1 +1 @@
-"""Composable DataFrame operators: projections, filters, co-group, unions, size-checked joins and UDFs."""
+"""Composable DataFrame operators: projections, filters, co-group, unions, and UDFs."""

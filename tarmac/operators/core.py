@@ -15,8 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import semi_join_small
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -73,11 +71,11 @@ def filter_in_list(
     """Keep the rows whose ``token`` equals some non-null ``word`` exactly.
 
     A word listed twice does not duplicate output rows: this is a semi join,
-    not an inner join.  The word list is broadcast only when a size check
-    shows it is small; otherwise both sides are shuffled on the token.
+    not an inner join.  Spark broadcasts the word list if its bytes are few;
+    otherwise both sides are shuffled on the token.
     """
     distinct_words = words.where(F.col(word).isNotNull()).select(F.col(word).alias("__word")).distinct()
-    return semi_join_small(tokens, distinct_words, F.col(token) == F.col("__word"))
+    return tokens.join(distinct_words, F.col(token) == F.col("__word"), "left_semi")
 
 
 def sum_per_key(df: DataFrame, key: Column | str, value: Column | str, name: str = "total") -> DataFrame:

@@ -15,9 +15,6 @@ from tarmac.plans.text import list_words, tokens
 from tarmac.session import job
 from tarmac.sources import tables
 
-# Largest keyword list shipped inside a Python predicate.
-MAX_PREDICATE_WORDS = 100_000
-
 _STRICT_INT = re.compile(r"[ \t\n\r\f\v]*([+-]?[0-9]+)[ \t\n\r\f\v]*")
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
@@ -54,26 +51,9 @@ def late_flight_airports(line_id: int, line: str | None):
     return [(line_id, "origin", fields[3]), (line_id, "dest", fields[4])]
 
 
-def word_predicate(words):
-    """True for a token in ``words``, None otherwise.
-
-    ``words`` is a set, or a Spark broadcast variable holding one (shipped
-    once per executor instead of inside every task).
-    """
-
-    def predicate(token: str | None):
-        chosen = words.value if hasattr(words, "value") else words
-        return True if token in chosen else None
-
-    return predicate
-
-
-def small_word_set(words: DataFrame, max_words: int = MAX_PREDICATE_WORDS) -> frozenset[str]:
-    """The words of a keyword list, after checking the list is small enough to ship."""
-    limited = words.limit(max_words + 1).collect()
-    if len(limited) > max_words:
-        raise ValueError(f"keyword list has more than {max_words} words; use a semi join instead")
-    return frozenset(r["word"] for r in limited)
+def is_listed(token: str | None, listed: str | None):
+    """True for a token that is the list's word beside it, None otherwise."""
+    return True if token is not None and token == listed else None
 
 
 # Registered jobs.
@@ -89,10 +69,10 @@ def udf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def udf_filter(spark: SparkSession, tables_dir: str, list_name: str = "default") -> DataFrame:
     """Tokens kept by a Python predicate: membership in a keyword list."""
-    words = small_word_set(list_words(tables.keyword_lists(spark, tables_dir), list_name))
-    shipped = spark.sparkContext.broadcast(words)
+    words = list_words(tables.keyword_lists(spark, tables_dir), list_name).withColumnRenamed("word", "listed")
     toks = tokens(tables.text_lines(spark, tables_dir))
-    return udfs.filter_rows(toks, word_predicate(shipped), ["token"])
+    beside = toks.join(words, toks["token"] == words["listed"], "left")
+    return udfs.filter_rows(beside, is_listed, ["token", "listed"]).select(toks.columns)
 
 
 @job

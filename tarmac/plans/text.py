@@ -6,8 +6,8 @@ are kept, and two spaces in a row or an empty line give an empty token.
 Matching is exact, code point for code point, so ``Um``, ``um,`` and the
 decomposed form of a word do not match ``um``.
 
-Word lists are small tables; they are broadcast to the token scan only
-after a size check (see ``tarmac.operators.joins``).  Counting tokens is a
+Word lists are small tables, which Spark broadcasts to the token scan; a list
+too large for that is joined by a shuffle.  Counting tokens is a
 partial-then-final aggregate, so a very common token is combined map-side.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import core
-from tarmac.operators.joins import join_small
 from tarmac.session import fresh_dir, job, materialize
 from tarmac.sources import tables
 from tarmac.sources.text import read_text_lines, write_text_lines
@@ -47,13 +46,11 @@ def token_counts(lines: DataFrame) -> DataFrame:
 def keyword_counts(lines: DataFrame, keywords: DataFrame, list_name: str) -> DataFrame:
     """Occurrences of each word of a list in the text; 0 for words never seen.
 
-    Tokens are counted first (one row per distinct token), so the join with
-    the word list sees one row per token, never the raw token stream.
+    Only tokens on the list are counted, so no other token is shuffled.
     """
     words = list_words(keywords, list_name)
-    counts = token_counts(lines)
-    matched = join_small(counts, words.withColumnRenamed("word", "token"), "token", "inner")
-    joined = words.join(matched.withColumnRenamed("token", "word"), "word", "left")
+    counts = keyword_occurrences(lines, keywords, list_name).groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
+    joined = words.join(counts, "word", "left")
     return joined.select("word", F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"))
 
 

@@ -72,6 +72,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
         if not root:
+            if not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+                raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
             root = tempfile.mkdtemp(prefix="tarmac-")
         if context is not None:
             context.setCheckpointDir(root)

@@ -19,6 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Streams read a file however long ago it was last changed.  Spark keeps the
+# names of the files it has seen for as long.
+MAX_FILE_AGE = "36500d"
+
 
 def _path_part(uri: str) -> str:
     """The path of a URI or a plain path, without scheme and authority."""
@@ -56,9 +60,10 @@ def read_text_lines_stream(spark: SparkSession, root: str, max_files_per_trigger
     """``read_text_lines`` as a stream: files newly landed under ``root`` are read once.
 
     Progress is tracked by the streaming query's checkpoint, so a restarted
-    query neither re-reads nor skips a file.
+    query neither re-reads nor skips a file.  Files count as new whatever
+    their modification time, so copies that keep their old times are read.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return _lines_of(reader.text(root), root, False)

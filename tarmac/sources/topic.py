@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarmac.sources.text import MAX_FILE_AGE
+
 DELIVERY_SCHEMA = (
     "message_id bigint, publish_time timestamp, received_time timestamp, delivery_attempt int, value binary"
 )
@@ -36,14 +38,11 @@ def read_topic_stream(
     topic: str,
     schema: str = DELIVERY_SCHEMA,
     max_files_per_trigger: int | None = None,
-    path_glob: str | None = None,
 ) -> DataFrame:
-    """A topic folder as an unbounded stream, oldest files first."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    """A topic folder as an unbounded stream, oldest files first, however old they are."""
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     return reader.load(topic)
 
 

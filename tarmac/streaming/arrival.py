@@ -42,7 +42,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.messages import message_problem, message_records
-from tarmac.operators.joins import join_small
 
 MICROS = 1_000_000
 # Buckets per block of the suffix-minimum pass.
@@ -168,7 +167,7 @@ def kept_partials(windows: DataFrame, bounds: DataFrame | None, watermark_us: in
     every row.  Returns end_bucket, airport, delay_count, delay_minutes.
     """
     if bounds is not None:
-        joined = join_small(windows, bounds, "end_bucket", "left")
+        joined = windows.join(bounds, "end_bucket", "left")
         end_us = F.col("end_bucket") * F.lit(spec.slide_us)
         windows = joined.where(
             (end_us > F.lit(watermark_us)) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))

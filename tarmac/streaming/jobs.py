@@ -25,13 +25,14 @@ from tarmac.sources import topic
 from tarmac.sources.tables import flight_file_lines
 from tarmac.streaming import arrival
 
-ARCHIVE_FILE = "flight_messages.parquet"
+# A pattern, so that a table of one file and one that is a folder of part files are both read.
+ARCHIVE = "flight_messages.parque[t]"
 
 
 def delivery_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic archive in ``tables_dir`` as a stream of deliveries."""
     return topic.read_topic_stream(
-        spark, tables_dir, topic.DELIVERY_SCHEMA, max_files_per_trigger=max_files_per_trigger, path_glob=ARCHIVE_FILE
+        spark, f"{tables_dir}/{ARCHIVE}", topic.DELIVERY_SCHEMA, max_files_per_trigger=max_files_per_trigger
     )
 
 

@@ -1,11 +1,9 @@
-"""Size-checked broadcast: small sides are broadcast, larger ones are shuffled, results agree."""
+"""Word lists join the token stream without a forced plan: Spark broadcasts the small ones."""
 
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
-from tarmac.operators.joins import fits_broadcast, join_small, semi_join_small
+from tarmac.operators.core import filter_in_list
 
 
 def _plan(df) -> str:
@@ -15,18 +13,17 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_broadcast_only_within_the_bound(spark):
+def test_small_word_list_is_broadcast_and_large_one_shuffled(spark, scratch):
+    tokens = spark.range(1000).selectExpr("cast(id % 50 AS string) AS token")
+    spark.createDataFrame([("1",), ("1",), ("2",), (None,)], "word string").write.parquet(f"{scratch}/words")
+    words = spark.read.parquet(f"{scratch}/words")
+    broadcast = filter_in_list(tokens, words)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert broadcast.count() == 40
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = spark.range(10_000).select((F.col("id") % 50).alias("k"), F.col("id"))
-        small = spark.range(20).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-        assert fits_broadcast(small, 20) and not fits_broadcast(small, 19)
-        broadcast = join_small(big, small, "k", max_rows=20)
-        shuffled = join_small(big, small, "k", max_rows=19)
-        assert "BroadcastHashJoin" in _plan(broadcast)
+        shuffled = filter_in_list(tokens, words)
         assert "BroadcastHashJoin" not in _plan(shuffled)
-        assert sorted(broadcast.collect()) == sorted(shuffled.collect())
-        kept = semi_join_small(big, small, big["k"] == small["k"], max_rows=5)
-        assert kept.count() == 20 * 200
+        assert shuffled.count() == 40
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,7 +4,7 @@ import pytest
 
 from tarmac.functions.nested import flatten_nested, nest_record, unwrap_first
 from tarmac.operators import core, udfs
-from tarmac.plans.custom import late_flight_airports, normalise_destination, word_predicate
+from tarmac.plans.custom import late_flight_airports, normalise_destination
 from tarmac.plans.text import keyword_counts, keyword_occurrences, tokens
 
 
@@ -68,6 +68,6 @@ def test_udf_map_filter_and_table_function(spark):
     mapped = {r.line_id: r.d for r in udfs.map_rows(lines, normalise_destination, "string", ["line"], "d", keep=["line_id"]).collect()}
     assert mapped == {1: "LAX", 2: None, 3: "B", 4: None}
     toks = spark.createDataFrame([("um",), ("Um",), (None,)], "token string")
-    assert [r.token for r in udfs.filter_rows(toks, word_predicate(frozenset({"um"})), ["token"]).collect()] == ["um"]
+    assert [r.token for r in udfs.filter_rows(toks, lambda token: token == "um" or None, ["token"]).collect()] == ["um"]
     out = udfs.flat_map_rows(lines, late_flight_airports, "line_id bigint, role string, airport string", ["line_id", "line"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "dest", " lax "), (1, "origin", "JFK")]
