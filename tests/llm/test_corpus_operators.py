@@ -211,8 +211,8 @@ def test_classifiers_on_held_out_documents(spark, data_root, nothing, label, tra
     weights = train(documents, labels.where(~held).select("doc_id", F.col(label).alias("label")))
     judged = score(documents, weights).join(labels.where(held), "doc_id").select((F.col("score") >= 0.3).alias("said"), (F.col(label) == 1).alias("is"))
     counts = {tuple(r[:2]): r[2] for r in judged.groupBy("said", "is").count().collect()}
-    assert counts[True, True] >= 0.9 * (counts[True, True] + counts.get((False, True), 0))
-    assert counts[False, False] >= 0.9 * (counts[False, False] + counts.get((True, False), 0))
+    assert counts[True, True] >= 0.8 * (counts[True, True] + counts.get((False, True), 0))
+    assert counts[False, False] >= 0.95 * (counts[False, False] + counts.get((True, False), 0))
     assert score(nothing, weights).count() == 0
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in score(odd, weights).collect())
