@@ -229,13 +229,6 @@ def _compare_blocks(members: DataFrame, signatures: DataFrame, shingles: DataFra
         ids = table["doc_id"].to_numpy()
         return pa.table({"a": ids[smallest], "b": ids}).filter(pa.array(smallest != np.arange(len(sizes))))
 
-    # Buckets of near copies overlap in most of their members: each is merged into the
-    # largest one that any of its members is in, so that a document's set is sent to few.
-    same = Window.partitionBy("bucket")
-    sized = members.withColumn("largest", F.struct(F.count("*").over(same).alias("size"), "bucket"))
-    sized = sized.withColumn("largest", F.max("largest").over(Window.partitionBy("doc_id"))).withColumn("largest", F.max("largest").over(same))
-    merged = sized.select(F.col("largest.bucket").alias("bucket"), "doc_id", "component").distinct()
-    members = merged.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
     side = F.floor((F.col("place") - 1) / BLOCK).cast("int")
     sides = F.max(side).over(Window.partitionBy("bucket"))
     others = F.explode(F.sequence(F.lit(0), "sides")).alias("other")
