@@ -114,7 +114,10 @@ def _signatures(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _shingles_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles) of the documents listed in ``ids``."""
+    """(doc_id, shingles) of the documents listed in ``ids``, from their texts.
+
+    Few documents get past their prefixes, so only theirs are built and moved.
+    """
 
     def collect(batches):
         for batch in batches:
@@ -122,10 +125,10 @@ def _shingles_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     texts = documents.selectExpr("doc_id", "cast(text AS binary) AS text").join(ids, "doc_id", "left_semi")
-    return materialize(texts.mapInArrow(collect, "doc_id long, shingles array<long>"), "shingles")
+    return texts.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, signatures: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, signatures: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
     def side(name: str, table: DataFrame) -> DataFrame:
@@ -143,7 +146,10 @@ def _similar(pairs: DataFrame, signatures: DataFrame, shingles: DataFrame, perce
     )
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-    full = materialize(likely, "likely").join(side("a", shingles), "a").join(side("b", shingles), "b").withColumn("common", common)
+    likely = materialize(likely, "likely")
+    ids = materialize(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-ids")
+    shingles = materialize(_shingles_of(documents, ids, words), "shingles")
+    full = likely.join(side("a", shingles), "a").join(side("b", shingles), "b").withColumn("common", common)
     return full.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
@@ -204,7 +210,7 @@ def _common(lists: pa.ListArray) -> np.ndarray:
     return common
 
 
-def _compare_blocks(members: DataFrame, signatures: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar members of each bucket, without listing all pairs."""
 
     def choose(table: pa.Table) -> pa.Table:
@@ -237,7 +243,9 @@ def _compare_blocks(members: DataFrame, signatures: DataFrame, shingles: DataFra
     block = ["bucket", "low", "high"]
     signed = blocks.join(signatures.select("doc_id", "n_shingles", "level", "prefix"), "doc_id")
     chosen = signed.groupBy(*block).applyInArrow(choose, "bucket long, low int, high int, doc_id long")
-    return materialize(chosen, "likely").join(shingles, "doc_id").groupBy(*block).applyInArrow(compare, "a long, b long")
+    chosen = materialize(chosen, "likely")
+    shingles = _shingles_of(documents, materialize(chosen.select("doc_id").distinct(), "likely-ids"), words)
+    return chosen.join(shingles, "doc_id").groupBy(*block).applyInArrow(compare, "a long, b long")
 
 
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -253,16 +261,15 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     # Equal sets are one class from here on, whatever their number.
     classes = signatures.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     buckets = _buckets(signatures.join(classes.select("doc_id"), "doc_id", "left_semi"), percent)
-    shingles = _shingles_of(documents, buckets.select("doc_id").distinct(), words)
 
     components = documents.sparkSession.createDataFrame([], "node long, component long")
     before, (left, apart) = None, _still_apart(buckets, components)
     while apart:
         if before is None or apart < before / 2:
-            links = _similar(_first_with_others(left), signatures, shingles, percent)
+            links = _similar(_first_with_others(left), signatures, documents, words, percent)
             rest = left.where("place > 1").select("bucket", "doc_id")
         else:
-            links, rest = _compare_blocks(left, signatures, shingles, percent), None
+            links, rest = _compare_blocks(left, signatures, documents, words, percent), None
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = materialize(connect(links.unionByName(known)), "components")
         if rest is None:
