@@ -25,6 +25,9 @@ keep some messages this rule drops.  So the stream runs through
   messages whose windows may still be open (so a redelivery in a later
   batch is not counted twice).  That id set is pruned as the watermark
   passes, so state stays proportional to the open windows.
+* The next batch may start with messages received at the same instant as the
+  last ones of this batch, which these must not affect.  So the watermark
+  before that instant is carried too, and only windows it has passed are final.
 
 Every batch writes its state and output under its batch id with overwrite,
 then appends one row to the state log.  A batch re-run after a failure
@@ -34,7 +37,7 @@ rewrites the same files, so restarts neither lose nor repeat output.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,6 +52,32 @@ BLOCK = 4096
 NO_WATERMARK = -(2**63)
 WINDOW_STATE = "end_bucket bigint, airport string, delay_count bigint, delay_minutes bigint"
 END_OF_INPUT = 2**63 - 1
+LOG_ENTRY = "batch_id bigint, watermark bigint, received bigint, settled bigint"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far the batches up to ``batch_id`` (None: none yet) have come, in µs.
+
+    ``watermark`` is the largest publish time, ``received`` the last received
+    time, and ``settled`` the watermark of all that was received before it.
+    """
+
+    batch_id: int | None = None
+    watermark: int = NO_WATERMARK
+    received: int = NO_WATERMARK
+    settled: int = NO_WATERMARK
+
+    def after(self, deliveries: DataFrame, batch_id: int) -> Progress:
+        """Progress once ``deliveries`` have come in as batch ``batch_id``."""
+        newest = deliveries.agg(F.max(_micros("publish_time")).alias("p"), F.max(_micros("received_time")).alias("r")).first()
+        if newest["r"] is None:
+            return replace(self, batch_id=batch_id)
+        received = max(self.received, newest["r"])
+        before = deliveries.where(_micros("received_time") < received).agg(F.max(_micros("publish_time")).alias("p")).first()["p"]
+        known = [self.watermark if received > self.received else self.settled, before]
+        watermark = max(self.watermark, newest["p"] if newest["p"] is not None else NO_WATERMARK)
+        return Progress(batch_id, watermark, received, max(t for t in known if t is not None))
 
 
 @dataclass(frozen=True)
@@ -159,18 +188,19 @@ def new_first_deliveries(deliveries: DataFrame, seen: DataFrame | None) -> DataF
     return firsts if seen is None else firsts.join(seen.select("message_id"), "message_id", "left_anti")
 
 
-def kept_partials(windows: DataFrame, bounds: DataFrame | None, watermark_us: int, spec: WindowSpec) -> DataFrame:
+def kept_partials(windows: DataFrame, bounds: DataFrame | None, progress: Progress, spec: WindowSpec) -> DataFrame:
     """Partial window counts of one batch, after the per-arrival drop rule.
 
     ``windows`` are the (late message, window) rows of ``message_windows``;
     ``bounds`` the batch's ``earliest_arrival_from`` table, or None to keep
-    every row.  Returns end_bucket, airport, delay_count, delay_minutes.
+    every row; ``progress`` is that of earlier batches.  Returns end_bucket, airport, delay_count, delay_minutes.
     """
     if bounds is not None:
         joined = windows.join(bounds, "end_bucket", "left")
         end_us = F.col("end_bucket") * F.lit(spec.slide_us)
+        watermark = F.when(F.col("a") > F.lit(progress.received), F.lit(progress.watermark)).otherwise(F.lit(progress.settled))
         windows = joined.where(
-            (end_us > F.lit(watermark_us)) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
+            (end_us > watermark) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
         )
     return windows.groupBy("end_bucket", "airport").agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_minutes")
@@ -193,7 +223,7 @@ class BatchStateLog:
     """Versioned state of a ``foreachBatch`` job under one folder.
 
     Each batch writes its state under ``<kind>/batch=<id>`` with overwrite,
-    then appends ``(batch_id, watermark)`` to ``log``; the newest log entry
+    then appends its ``Progress`` to ``log``; the newest log entry
     before a batch names the state it starts from.  A batch re-run after a
     failure starts from the same state and rewrites the same files.
     """
@@ -206,30 +236,36 @@ class BatchStateLog:
     def _path(self, kind: str, batch_id: int) -> str:
         return f"{self.state_dir}/{kind}/batch={batch_id}"
 
-    def _log(self) -> DataFrame | None:
+    def _stored(self, path: str, schema: str) -> DataFrame | None:
+        """The rows under ``path``, or None if nothing was ever written there."""
         try:
-            return self.spark.read.parquet(f"{self.state_dir}/log")
-        except AnalysisException:
+            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{path}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def _previous(self, batch_id: int) -> tuple[int | None, int]:
-        """The last committed batch before ``batch_id`` and its watermark."""
-        log = self._log()
+    def _previous(self, batch_id: int) -> Progress:
+        """Progress of the last committed batch before ``batch_id``."""
+        log = self._stored("log", LOG_ENTRY)
         if log is None:
-            return None, NO_WATERMARK
-        earlier = log.where(F.col("batch_id") < batch_id)
-        last = earlier.agg(F.max_by(F.struct("batch_id", "watermark"), "batch_id").alias("m")).first()["m"]
-        if last is None:
-            return None, NO_WATERMARK
-        return last["batch_id"], last["watermark"]
+            return Progress()
+        entry = F.max_by(F.struct(*log.columns), "batch_id").alias("last")
+        last = log.where(F.col("batch_id") < batch_id).agg(entry).first()["last"]
+        return Progress() if last is None else Progress(**last.asDict())
 
     def _state(self, kind: str, batch_id: int | None, schema: str) -> DataFrame | None:
         if batch_id is None:
             return None
         return self.spark.read.schema(schema).parquet(self._path(kind, batch_id))
 
-    def _log_entry(self, batch_id: int, watermark: int) -> None:
-        entry = self.spark.createDataFrame([(batch_id, watermark)], "batch_id bigint, watermark bigint")
+    def _all_seen(self, batch_id: int) -> DataFrame | None:
+        """Ids of all batches before ``batch_id``, where each has stored its new ones."""
+        seen = self._stored("seen", "message_id bigint, p bigint, batch bigint")
+        return None if seen is None else seen.where(F.col("batch") < batch_id).drop("batch")
+
+    def _log_entry(self, progress: Progress) -> None:
+        entry = self.spark.createDataFrame([astuple(progress)], LOG_ENTRY)
         entry.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/log")
 
 
@@ -244,7 +280,10 @@ class ArrivalWatermarkReport(BatchStateLog):
     whatever its arrival, each batch emits the running totals of the windows
     it changed (the latest row per window is its total; ``flush`` emits every
     window once more as final), and the seen-id state keeps every message id
-    (it cannot be pruned without a bound on redelivery delay).
+    (it cannot be pruned without a bound on redelivery delay), each batch
+    adding its own.
+
+    ``flush`` ends the input for good: messages that come later raise an error.
     """
 
     def __init__(
@@ -266,9 +305,11 @@ class ArrivalWatermarkReport(BatchStateLog):
         """Apply one micro-batch of deliveries (``foreachBatch`` callback)."""
         deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
         try:
-            prev_id, watermark = self._previous(batch_id)
-            seen = self._state("seen", prev_id, "message_id bigint, p bigint")
-            open_prev = self._open_windows(prev_id)
+            if self._ended() and not deliveries.isEmpty():
+                raise ValueError(f"the input of the report in {self.state_dir} has ended, but more messages arrived")
+            earlier = self._previous(batch_id)
+            seen = self._state("seen", earlier.batch_id, "message_id bigint, p bigint") if self.drop_late else self._all_seen(batch_id)
+            open_prev = self._open_windows(earlier.batch_id)
             firsts = new_first_deliveries(deliveries, seen).persist()
             if self.quarantine is not None:
                 self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
@@ -276,31 +317,28 @@ class ArrivalWatermarkReport(BatchStateLog):
             bounds = None
             if self.drop_late:
                 bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), self.spec).persist()
-            partials = kept_partials(windows, bounds, watermark, self.spec)
-            batch_max = deliveries.agg(F.max(_micros("publish_time")).alias("m")).first()["m"]
-            new_watermark = max(watermark, batch_max) if batch_max is not None else watermark
+            partials = kept_partials(windows, bounds, earlier, self.spec)
+            progress = earlier.after(deliveries, batch_id)
             merged = partials if open_prev is None else open_prev.unionByName(partials)
             totals = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
             touched = None if self.drop_late else partials.select("end_bucket", "airport")
-            self._commit(totals, seen, firsts.select("message_id", "p"), new_watermark, batch_id, touched)
+            self._emit_windows(totals, progress.settled, batch_id, touched)
+            ids = firsts.select("message_id", "p")
+            if self.drop_late:
+                ids = ids if seen is None else seen.unionByName(ids)
+                ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(progress.settled))
+            ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
+            self._log_entry(progress)
             firsts.unpersist()
             if bounds is not None:
                 bounds.unpersist()
         finally:
             deliveries.unpersist()
 
-    def _commit(
-        self,
-        windows: DataFrame,
-        seen: DataFrame | None,
-        firsts: DataFrame,
-        watermark: int,
-        batch_id: int,
-        touched: DataFrame | None = None,
-    ) -> None:
-        """Store the batch's state, emit its output, then log the batch as done.
+    def _emit_windows(self, windows: DataFrame, watermark: int, batch_id: int, touched: DataFrame | None = None) -> None:
+        """Store the batch's windows and emit those that are finished.
 
         Finished windows are emitted once.  Without drops no window ever
         finishes before the input ends, so the windows a batch ``touched``
@@ -318,27 +356,22 @@ class ArrivalWatermarkReport(BatchStateLog):
         else:
             out = stored.where("closed")
         self.emit(with_window_bounds(out.drop("closed"), self.spec), batch_id)
-        ids = firsts if seen is None else seen.unionByName(firsts)
-        if self.drop_late:
-            ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(watermark))
-        ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
-        self._log_entry(batch_id, watermark)
 
     def _open_windows(self, batch_id: int | None) -> DataFrame | None:
         stored = self._state("windows", batch_id, f"{WINDOW_STATE}, closed boolean")
         return None if stored is None else stored.where(~F.col("closed")).drop("closed")
 
+    def _ended(self) -> bool:
+        ended = self._stored("ended", "batch_id bigint")
+        return ended is not None and not ended.isEmpty()
+
     def flush(self) -> None:
         """Emit every window still open: the input has ended."""
-        log = self._log()
-        last = None if log is None else log.agg(F.max("batch_id")).first()[0]
-        if last is None:
+        last = self._previous(END_OF_INPUT).batch_id
+        if last is None or self._ended():
             return
-        _, watermark = self._previous(last + 1)
-        if watermark == END_OF_INPUT:
-            return
-        open_windows = self._open_windows(last)
-        self._commit(open_windows, None, self.spark.createDataFrame([], "message_id bigint, p bigint"), END_OF_INPUT, last + 1)
+        self._emit_windows(self._open_windows(last), END_OF_INPUT, last + 1)
+        self.spark.createDataFrame([(last,)], "batch_id bigint").write.mode("overwrite").parquet(f"{self.state_dir}/ended")
 
 
 def start_batches(
@@ -382,9 +415,7 @@ class LateFlightRelay(BatchStateLog):
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
         deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
         try:
-            prev_id, _ = self._previous(batch_id)
-            seen = self._state("seen", prev_id, "message_id bigint, p bigint")
-            firsts = new_first_deliveries(deliveries, seen).persist()
+            firsts = new_first_deliveries(deliveries, self._all_seen(batch_id)).persist()
             if self.quarantine is not None:
                 self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
             late = firsts.where(F.col("delay") > 0).select(
@@ -392,10 +423,7 @@ class LateFlightRelay(BatchStateLog):
             )
             payloads = deliveries.join(late, ["message_id", "received_time", "delivery_attempt"], "left_semi")
             self.publish(payloads.select("message_id", "value").dropDuplicates(["message_id"]), batch_id)
-            ids = firsts.select("message_id", "p")
-            ids = ids if seen is None else seen.unionByName(ids)
-            ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
-            self._log_entry(batch_id, NO_WATERMARK)
+            firsts.select("message_id", "p").write.mode("overwrite").parquet(self._path("seen", batch_id))
             firsts.unpersist()
         finally:
             deliveries.unpersist()

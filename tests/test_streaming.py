@@ -6,6 +6,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tarmac.sources import topic
 from tarmac.streaming import arrival, jobs
@@ -89,6 +91,30 @@ def test_late_flight_at_1s_is_emitted_after_on_time_flight_at_100s(spark, scratc
     assert _windows(result) == [(0, "LAX", 1, 5)]
 
 
+def test_messages_of_one_instant_do_not_affect_each_other_across_batches(spark, scratch):
+    rows = [_delivery(1, 100, 7, 5), _delivery(2, 1, 7, 9), _delivery(3, 2, 8, 9)]
+    results = []
+    for name, batches in (("one", [rows]), ("two", [rows[:1], rows[1:]]), ("three", [[r] for r in rows])):
+        src, out = os.path.join(scratch, name), os.path.join(scratch, f"{name}-out")
+        for i, batch in enumerate(batches):
+            _land(spark, src, f"part{i}", batch)
+            stream = topic.read_topic_stream(spark, src, max_files_per_trigger=1)
+            result = jobs.watermarked_report(spark, stream, out, arrival.TUMBLING_5S, publish=False, finish=i == len(batches) - 1)
+        results.append(_windows(result))
+    assert results == [[(0, "LAX", 1, 9), (100, "LAX", 1, 5)]] * 3
+
+
+def test_input_after_the_end_is_an_error(spark, scratch):
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "out")
+    _land(spark, src, "a", [_delivery(1, 1, 1, 5)])
+    for _ in range(2):  # ending twice changes nothing
+        result = jobs.watermarked_report(spark, topic.read_topic_stream(spark, src), out, arrival.TUMBLING_5S, publish=False)
+        assert _windows(result) == [(0, "LAX", 1, 5)]
+    _land(spark, src, "b", [_delivery(2, 2, 2, 5)])
+    with pytest.raises(StreamingQueryException, match="has ended"):
+        jobs.watermarked_report(spark, topic.read_topic_stream(spark, src), out, arrival.TUMBLING_5S, publish=False)
+
+
 def test_redelivery_in_a_later_batch_counts_once(spark, scratch):
     src = os.path.join(scratch, "topic")
     out = os.path.join(scratch, "out")
