@@ -125,7 +125,8 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     have no row.
     """
     anchors = _anchors(documents)
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark can split the join where one phrase is very common.
+    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
     positions = anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("positions"))
     sorted_suffixes = _suffixes(documents, positions).repartition("anchor").sortWithinPartitions("anchor", "after", "before")
     matches = sorted_suffixes.mapInArrow(_compare_neighbours, "doc_id long, start int, end int").distinct()
