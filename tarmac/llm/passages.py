@@ -1,10 +1,11 @@
-"""Passages that occur more than once in a corpus, by sparse suffix arrays.
-
-Only suffixes at chosen positions are kept: those where a run of ``ANCHOR``
-words has the smallest hash among its neighbours.  Equal passages choose equal
-positions, and every passage of ``MIN_WORDS`` words has at least one.  Sorted,
-suffixes with a long common beginning are neighbours; each is compared with the
-next few, and the match extended to the left and right.
+"""Passages that occur more than once in a corpus, found by their windows.
+
+A window is a run of ``MIN_WORDS`` words; it is repeated if an equal one stands
+somewhere else.  Comparing all windows of a corpus would move eight bytes a
+word, so each is first screened by its anchor: of the runs of ``ANCHOR`` words
+in it, the one with the smallest hash.  Neighbouring windows mostly have the
+same anchor, and equal windows always do.  So only windows whose anchor occurs
+more than once are compared.
 """
 
 from __future__ import annotations
@@ -14,105 +15,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import hash_texts, ngram_hashes
+from tarmac.llm.words import hash_texts, mix, ngram_hashes
 from tarmac.session import materialize
 
 MIN_WORDS = 50
 ANCHOR = 20
-NEIGHBOURS = 16  # suffixes on each side that one is compared with
-_REACH = MIN_WORDS - ANCHOR  # words that a passage can have before its first chosen position, at most
+_REACH = MIN_WORDS - ANCHOR  # words that a window can have before its anchor, at most
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chosen_positions(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(positions, hashes of the ``ANCHOR`` words there) kept of one text."""
-    grams = ngram_hashes(words, ANCHOR)
+def window_anchors(grams: np.ndarray) -> np.ndarray:
+    """Where the anchor of each window starts, by the hashes of a text's runs of ``ANCHOR`` words."""
     if len(grams) <= _REACH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(grams, _REACH + 1)
-    at = np.unique(np.concatenate([part.argmin(axis=1) + i * 4096 + np.arange(len(part)) for i, part in enumerate(np.split(windows, range(4096, len(windows), 4096)))]))
-    # One phrase over and over chooses every word; every _REACH-th of such a run is enough.
-    same = np.append(False, (grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) == 1))
-    run = np.arange(len(at)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
-    at = at[run % _REACH == 0]
-    return at, grams[at]
+    parts = np.split(windows, range(4096, len(windows), 4096))
+    return np.concatenate([part.argmin(axis=1) + i * 4096 + np.arange(len(part)) for i, part in enumerate(parts)])
+
+
+def _window_hashes(grams: np.ndarray) -> np.ndarray:
+    """Hash of each window, by three runs of ``ANCHOR`` words that cover it."""
+    n = len(grams) - _REACH
+    return mix((grams[:n] * _BASE + grams[ANCHOR : ANCHOR + n]) * _BASE + grams[_REACH:])
 
 
 def _anchors(documents: DataFrame) -> DataFrame:
+    """(doc_id, anchor, n): each document's anchors and at how many places they stand."""
+
     def choose(batches):
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            ids = batch["doc_id"]
             for first, hashes, bounds in hash_texts(batch["text"].to_pylist()):
-                found = [chosen_positions(hashes[bounds[i] : bounds[i + 1]]) for i in range(len(bounds) - 1)]
-                owners = np.repeat(ids[first : first + len(found)], [len(at) for at, _ in found])
-                at, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owners), pa.array(at.astype(np.int32)), pa.array(keys.view(np.int64))], ["doc_id", "at", "anchor"]
-                )
+                found = []
+                for i in range(len(bounds) - 1):
+                    grams = ngram_hashes(hashes[bounds[i] : bounds[i + 1]], ANCHOR)
+                    found.append(np.unique(grams[np.unique(window_anchors(grams))], return_counts=True))
+                owners = ids.take(pa.array(np.repeat(np.arange(first, first + len(found)), [len(keys) for keys, _ in found])))
+                keys, counts = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([owners, pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["doc_id", "anchor", "n"])
 
     texts = documents.selectExpr("doc_id", "cast(text AS binary) AS text")
-    return materialize(texts.mapInArrow(choose, "doc_id long, at int, anchor long"), "anchors")
+    return materialize(texts.mapInArrow(choose, "doc_id long, anchor long, n int"), "anchors")
 
 
-def _suffixes(documents: DataFrame, positions: DataFrame) -> DataFrame:
-    """Words after and before each position, as four bytes of hash a word."""
+def _windows(documents: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(doc_id, at, window): position and hash of the windows that have one of their document's ``anchors``."""
 
     def cut(batches):
         for batch in batches:
-            places = batch["positions"].to_pylist()
-            ids = batch["doc_id"].to_pylist()
+            ids, wanted = batch["doc_id"], batch["anchors"]
             for first, hashes, bounds in hash_texts(batch["text"].to_pylist()):
                 for i in range(len(bounds) - 1):
-                    words = hashes[bounds[i] : bounds[i + 1]].astype(">u4")
-                    at = sorted(set(places[first + i]))
-                    after = [words[p : p + MIN_WORDS].tobytes() for p in at]
-                    before = [words[max(0, p - _REACH) : p][::-1].tobytes() for p in at]
-                    anchors = ngram_hashes(hashes[bounds[i] : bounds[i + 1]], ANCHOR)[at].view(np.int64)
-                    columns = [pa.array([ids[first + i]] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(anchors)]
-                    columns += [pa.array(after, pa.binary()), pa.array(before, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "anchor", "after", "before"])
-
-    texts = documents.selectExpr("doc_id", "cast(text AS binary) AS text").join(positions, "doc_id")
-    return texts.mapInArrow(cut, "doc_id long, at int, anchor long, after binary, before binary")
-
-
-def _table(column, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(words in rows of equal width, number of words in each row)"""
-    values = column.to_pylist()
-    sizes = np.array([len(v) // 4 for v in values])
-    padded = np.frombuffer(b"".join(v.ljust(4 * width, b"\0") for v in values), ">u4").reshape(len(values), width)
-    return padded, sizes
-
-
-def _common(table: np.ndarray, sizes: np.ndarray, step: int) -> np.ndarray:
-    """Words that each row and the one ``step`` rows on have in common from the start."""
-    equal = table[step:] == table[:-step]
-    run = np.where(equal.all(axis=1), table.shape[1], equal.argmin(axis=1))
-    return np.minimum(run, np.minimum(sizes[step:], sizes[:-step]))
-
-
-def _compare_neighbours(batches):
-    """The longest match of each suffix with its neighbours, in sorted order."""
-    kept = None
+                    grams = ngram_hashes(hashes[bounds[i] : bounds[i + 1]], ANCHOR)
+                    chosen = window_anchors(grams)
+                    if not len(chosen):
+                        continue
+                    keys = wanted[first + i].values.to_numpy().view(np.uint64)
+                    at = np.flatnonzero(np.isin(grams[chosen], keys))
+                    owners = ids.take(pa.array(np.full(len(at), first + i)))
+                    columns = [owners, pa.array(at.astype(np.int32)), pa.array(_window_hashes(grams)[at].view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "window"])
+
+    texts = documents.selectExpr("doc_id", "cast(text AS binary) AS text").join(anchors, "doc_id")
+    return materialize(texts.mapInArrow(cut, "doc_id long, at int, window long"), "windows")
+
+
+def _join_up(batches):
+    """Disjoint spans of the windows at each document's positions, and their words."""
     for batch in batches:
-        if not len(batch):
-            continue
-        rows = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
-        kept = rows.slice(max(0, len(rows) - NEIGHBOURS))
-        anchors, at, ids = (rows[c].to_numpy() for c in ("anchor", "at", "doc_id"))
-        after, before = _table(rows["after"], MIN_WORDS), _table(rows["before"], _REACH)
-        left, right = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for step in range(1, min(NEIGHBOURS + 1, len(rows))):
-            same = anchors[step:] == anchors[:-step]
-            if not same.any():
-                break
-            r, b = _common(*after, step), _common(*before, step)
-            for side in (slice(None, -step), slice(step, None)):
-                better = same & (r >= ANCHOR) & (r + b > left[side] + right[side])
-                left[side] = np.where(better, b, left[side])
-                right[side] = np.where(better, r, right[side])
-        match = np.flatnonzero(left + right >= MIN_WORDS)
-        columns = [pa.array(ids[match]), pa.array((at - left)[match].astype(np.int32)), pa.array((at + right)[match].astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end"])
+        spans, totals = [], []
+        for places in batch["places"]:
+            at = np.unique(places.values.to_numpy())
+            gaps = np.flatnonzero(np.diff(at) > MIN_WORDS)
+            starts, ends = at[np.append(0, gaps + 1)], at[np.append(gaps, len(at) - 1)] + MIN_WORDS
+            spans.append(np.stack([starts, ends], axis=1).tolist())
+            totals.append(int((ends - starts).sum()))
+        columns = [batch["doc_id"], pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(totals, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "n_repeated"])
 
 
 def find_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -125,19 +104,10 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     have no row.
     """
     anchors = _anchors(documents)
-    # Written first, so that Spark can split the join where one phrase is very common.
-    repeated = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")
-    positions = anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("positions"))
-    sorted_suffixes = _suffixes(documents, positions).repartition("anchor").sortWithinPartitions("anchor", "after", "before")
-    matches = sorted_suffixes.mapInArrow(_compare_neighbours, "doc_id long, start int, end int").distinct()
-    ranges = matches.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.array("start", "end"))).alias("ranges"))
-
-    def join_up(spans, span):
-        last = F.element_at(spans, -1)
-        joined = F.array(last[0], F.greatest(last[1], span[1]))
-        touches = (F.size(spans) > 0) & (F.try_element_at(spans, F.lit(-1))[1] >= span[0])
-        return F.when(touches, F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))).otherwise(F.concat(spans, F.array(span)))
-
-    spans = F.aggregate("ranges", F.expr("cast(array() AS array<array<int>>)"), join_up)
-    total = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
-    return ranges.select("doc_id", spans.alias("spans")).withColumn("n_repeated", total)
+    # What is repeated is written first, so that Spark can split the joins where one phrase is very common.
+    common = materialize(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "common")
+    wanted = anchors.join(common, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    windows = _windows(documents, wanted)
+    repeated = materialize(windows.groupBy("window").count().where("count > 1").select("window"), "repeated")
+    places = windows.join(repeated, "window", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    return places.mapInArrow(_join_up, "doc_id long, spans array<array<int>>, n_repeated long")

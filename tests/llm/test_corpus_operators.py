@@ -181,6 +181,34 @@ def test_token_counts_equal_greedy_matching(documents, nothing):
     assert tokens.count_tokens(nothing, pieces).count() == 0
 
 
+def repeated_words(rows, n=50):
+    """Word positions of each text that lie in ``n`` words standing somewhere else too."""
+    words = {i: [w for w in re.split(SPACE, low(text)) if w] for i, text, *_ in rows}
+    places = defaultdict(list)
+    for i, ws in words.items():
+        for a in range(len(ws) - n + 1):
+            places[tuple(ws[a : a + n])].append((i, a))
+    covered = defaultdict(set)
+    for i, a in (place for found in places.values() if len(found) > 1 for place in found):
+        covered[i].update(range(a, a + n))
+    return covered
+
+
+def test_repeated_words_are_found_whole(spark, documents, rows):
+    # Invented: a common line that pairs of texts share with the ten words before it.
+    rng = random.Random(5)
+    line = invent(rng, 45)
+    texts = [f"{invent(rng, 30)} {line} {invent(rng, 5)}" for _ in range(300)]
+    for _ in range(20):
+        before = invent(rng, 10)
+        texts += [f"{invent(rng, 20)} {before} {line} {invent(rng, 5)}" for _ in range(2)]
+    made = [(i, text, None, 0, "") for i, text in enumerate(texts)]
+    for table, expected in ((documents, repeated_words(rows)), (spark.createDataFrame(made, SCHEMA), repeated_words(made))):
+        found = passages.find_repeated_passages(table).collect()
+        assert {r.doc_id: {w for a, b in r.spans for w in range(a, b)} for r in found} == expected
+        assert all(r.n_repeated == len(expected[r.doc_id]) for r in found)
+
+
 def test_repeated_passages(documents, nothing, rows):
     words = {i: [w for w in re.split(SPACE, low(text)) if w] for i, text, *_ in rows}
     seen = defaultdict(int)
