@@ -195,13 +195,16 @@ def repeated_words(rows, n=50):
 
 
 def test_repeated_words_are_found_whole(spark, documents, rows):
-    # Invented: a common line that pairs of texts share with the ten words before it.
+    # Invented: a common line that pairs of texts share with the ten words before it, and overlapping passages.
     rng = random.Random(5)
     line = invent(rng, 45)
     texts = [f"{invent(rng, 30)} {line} {invent(rng, 5)}" for _ in range(300)]
     for _ in range(20):
         before = invent(rng, 10)
         texts += [f"{invent(rng, 20)} {before} {line} {invent(rng, 5)}" for _ in range(2)]
+    for _ in range(20):
+        base = invent(rng, 100).split()
+        texts += [" ".join(base), f"{' '.join(base[10:])} {invent(rng, 9)}", f"{invent(rng, 9)} {' '.join(base[:50])} {invent(rng, 9)}"]
     made = [(i, text, None, 0, "") for i, text in enumerate(texts)]
     for table, expected in ((documents, repeated_words(rows)), (spark.createDataFrame(made, SCHEMA), repeated_words(made))):
         found = passages.find_repeated_passages(table).collect()
