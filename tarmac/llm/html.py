@@ -3,12 +3,14 @@
 Pages of one host are laid over each other: nodes with the same path of tags
 and classes are one node of the site's style tree.  A node matters if its
 layout or its text varies from page to page; both are measured by entropy.
-Branches that hardly vary are the site's furniture and are cut from each page,
-as are elements that by their tag or class can't be article text.
+Branches that hardly vary are the site's furniture and are cut from pages that
+don't mark their article, as are elements that by their tag or class can't be
+article text.  Copies of a page count once, so they don't make it furniture.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tarmac.session import materialize
 
 MIN_IMPORTANCE = 0.1
-MIN_PAGES = 10  # a site's node is judged once this many pages have it
+MIN_PAGES = 10  # a site's node is judged once this many different pages have it
 
 # Elements that start a new block of text.
 BLOCKS = frozenset(
@@ -100,6 +102,10 @@ def _host(url: str | None) -> str:
     return re.sub(r"^(?:[a-z]+:)?//|[/?#:].*$", "", (url or "").lower(), flags=re.S)
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 def _branches(blocks: list[tuple[str, bool, bool, str]]) -> dict[str, tuple[str, str]]:
     """Layout and text below every node of a page's tree."""
     below: dict[str, tuple[list[str], list[str]]] = {}
@@ -113,21 +119,21 @@ def _branches(blocks: list[tuple[str, bool, bool, str]]) -> dict[str, tuple[str,
 
 
 def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, nodes): paths whose layout and text hardly vary within a host."""
+    """(host, nodes): paths whose layout and text hardly vary between a host's different pages."""
 
     def merge(batches):
         for batch in batches:
             rows = []
             for url, page in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                host = _host(url)
-                rows += [(host, node, layout, text) for node, (layout, text) in _branches(read_blocks(page)).items()]
-            columns = [pa.array([r[i] for r in rows], pa.string()) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "node", "layout", "text"])
+                host, blocks = _host(url), read_blocks(page)
+                whole = _digest("\n".join(f"{path}\t{text}" for path, _, _, text in blocks))
+                rows += [(host, node, _digest(layout), _digest(text), whole) for node, (layout, text) in _branches(blocks).items()]
+            columns = [pa.array([r[i] for r in rows], pa.string() if i < 2 else pa.int64()) for i in range(5)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "node", "layout", "text", "page"])
 
-    nodes = pages.select("url", "html").mapInArrow(merge, "host string, node string, layout string, text string")
-    hashed = nodes.select("host", "node", F.xxhash64("layout").alias("layout"), F.xxhash64("text").alias("text"))
+    nodes = pages.select("url", "html").mapInArrow(merge, "host string, node string, layout long, text long, page long")
     # Equal branches are counted first, so a large host is spread over many tasks.
-    seen = materialize(hashed.groupBy("host", "node", "layout", "text").count(), "branches")
+    seen = materialize(nodes.distinct().groupBy("host", "node", "layout", "text").count(), "branches")
 
     def variety(column: str) -> DataFrame:
         """Entropy of a node's versions over its pages: 0 all equal, 1 all different."""
@@ -145,7 +151,9 @@ def unimportant_branches(pages: DataFrame, min_importance: float = MIN_IMPORTANC
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page: its article, without the rest.
 
-    Where a page has article or main elements, only text in them counts.  Blocks
+    Where a page has article or main elements, only text in them counts, however
+    often the site repeats it.  A page without them that has nothing but text
+    repeated on the site keeps that.  Blocks
     keep their order, joined by an empty line; white space in a block is one
     space.  Pages without such text, or null html, give an empty text; pages
     without url are taken as one site.
@@ -160,8 +168,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 blocks = [b for b in read_blocks(page) if not b[2]]
                 if any(b[1] for b in blocks):
                     blocks = [b for b in blocks if b[1]]
-                cut = tuple(f"{n}/" for n in nodes or ())
-                texts.append("\n\n".join(b[3] for b in blocks if not f"{b[0]}/".startswith(cut)))
+                else:
+                    cut = tuple(f"{n}/" for n in nodes or ())
+                    blocks = [b for b in blocks if not f"{b[0]}/".startswith(cut)] or blocks
+                texts.append("\n\n".join(b[3] for b in blocks))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     known = pages.select("page_id", "url", "html", host.alias("host")).join(cuts, "host", "left")

@@ -235,6 +235,21 @@ def test_page_text(spark):
     assert (texts[20], texts[21], texts[22]) == ("", "alone", "")
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    return [r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copied_pages_keep_their_text(spark):
+    # Invented pages; the copies differ only in a script.
+    copies = [f"<html><body><script>{i}</script><article><h1>News</h1><p>Same story</article></body></html>" for i in range(300)]
+    others = [f"<html><body><article><h1>News</h1><p>Story {i}</article></body></html>" for i in range(12)]
+    assert page_texts(spark, copies) == ["News\n\nSame story"] * 300
+    assert page_texts(spark, copies + others)[300:] == [f"News\n\nStory {i}" for i in range(12)]
+    unmarked = [re.sub("</?article>", "", page) for page in copies]
+    assert page_texts(spark, unmarked) == ["News\n\nSame story"] * 300
+
+
 @pytest.mark.parametrize(("label", "train", "score"), [("toxic", toxicity.train_toxicity, toxicity.score_toxicity), ("quality", quality.train_quality, quality.score_quality)])
 def test_classifiers_on_held_out_documents(spark, data_root, nothing, label, train, score):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
