@@ -33,7 +33,7 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("div section table ul ol dl center".split())
 # Elements that never hold article text.
 FURNITURE = frozenset("head nav footer aside form menu dialog fieldset button select".split())
-# Words in a class or id that mark furniture.
+# Words of which the classes and ids of furniture consist: "cookie-notice" does, "has-sidebar" doesn't.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer "
     "cookie cookies consent notice notices popup modal comment comments reply replies share sharing social newsletter subscribe subscription related".split()
@@ -48,15 +48,24 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 _CLOSED_BY_PEER = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
 
+def _names_furniture(names: list[str], article: bool) -> bool:
+    """Whether one of an element's classes and ids marks furniture; in an article, a header is part of it."""
+    words = [set(re.findall("[a-z]+", name)) for name in names]
+    return any(w and w <= FURNITURE_NAMES and not (article and w == {"header"}) for w in words)
+
+
 def read_blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
     """(path, is article, is furniture, text) of each text block, in page order.
 
     Unclosed and wrongly nested tags are read as browsers do: a block ends an
     open paragraph, and an end tag closes everything opened since its start.
+    An element around all articles of the page isn't furniture, whatever its name.
     """
     page = page or ""
-    blocks: list[tuple[str, bool, bool, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, article, furniture
+    blocks: list[tuple[str, bool, bool, frozenset[int], str]] = []
+    # tag, path, article, furniture by tag, enclosing elements that are furniture by name
+    stack: list[tuple[str, str, bool, bool, frozenset[int]]] = [("", "", False, False, frozenset())]
+    around: frozenset[int] | None = None  # those of them that enclose all articles
     pieces: list[str] = []
     siblings: Counter[str] = Counter()
 
@@ -85,17 +94,22 @@ def read_blocks(page: str | None) -> list[tuple[str, bool, bool, str]]:
             stack.pop()
         if tag == "hr":
             continue
-        names = sorted({w for found in _NAMES.findall(mark[4]) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w})
-        _, path, article, furniture = stack[-1]
-        furniture = furniture or tag in FURNITURE or tag == "header" and not article or not FURNITURE_NAMES.isdisjoint(names)
-        path = f"{path}/{'.'.join([tag, *names])}"
+        names = [name for found in _NAMES.findall(mark[4]) for name in "".join(found).lower().split()]
+        _, path, article, furniture, named = stack[-1]
+        furniture = furniture or tag in FURNITURE or tag == "header" and not article
+        if tag in ("article", "main"):
+            if not furniture:
+                around = named if around is None else around & named
+        elif tag not in ("html", "body") and _names_furniture(names, article):
+            named |= {mark.start()}
+        path = f"{path}/{'.'.join([tag, *sorted({w for name in names for w in re.findall('[a-z]+', name)})])}"
         if tag in CONTAINERS:
             siblings[path] += 1
             path += f"~{siblings[path]}"
-        stack.append((tag, path, article or tag in ("article", "main"), furniture))
+        stack.append((tag, path, article or tag in ("article", "main"), furniture, named))
     pieces.append(page[at:])
     flush()
-    return blocks
+    return [(path, article, furniture or bool(named - (around or frozenset())), text) for path, article, furniture, named, text in blocks]
 
 
 def _host(url: str | None) -> str:

@@ -250,6 +250,18 @@ def test_copied_pages_keep_their_text(spark):
     assert page_texts(spark, unmarked) == ["News\n\nSame story"] * 300
 
 
+def test_names_of_enclosing_elements_keep_the_article(spark):
+    # Invented pages.
+    story = '<article><div class="article-header"><h1>Title</h1></div><p>Text</p><div class="share">Share</div></article>'
+    pages = [
+        f'<body class="has-sidebar">{story}</body>',
+        f'<body class="sidebar"><div class="no-ads">{story}</div></body>',
+        f'<div id="header">{story}<div class="related"><article>Teaser</article></div></div>',
+        '<body class="has-sidebar"><div class="no-ads"><h1>Title</h1><p>Text</p></div><div class="ad">Buy</div></body>',
+    ]
+    assert page_texts(spark, pages) == ["Title\n\nText"] * 4
+
+
 @pytest.mark.parametrize(("label", "train", "score"), [("toxic", toxicity.train_toxicity, toxicity.score_toxicity), ("quality", quality.train_quality, quality.score_quality)])
 def test_classifiers_on_held_out_documents(spark, data_root, nothing, label, train, score):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
