@@ -1,7 +1,8 @@
 """Token counts by greedy longest match, in time linear in the text.
 
-The vocabulary's trie has a failure link at each node: where to go on when the
-next byte doesn't fit, and how many finished pieces that leaves behind.  So
+A word's last byte is a symbol of its own, so pieces that end words match only
+there, and the others only before it.  The vocabulary's trie has a failure link at each node: where to go on when the
+next symbol doesn't fit, and how many finished pieces that leaves behind.  So
 a word's pieces are counted in one pass without building any of them.
 """
 
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame
 
 _WORD = re.compile(r"\w+|[^\w\s]")
 _KNOWN_WORDS = 500_000
+_WORD_END = "</w>"
+_LAST = 256  # added to the last byte of a word
 
 
-def load_pieces(path: str | None = None) -> list[bytes]:
-    """The pieces of a byte-level ``tokenizers`` file with word ends, as bytes.
+def load_pieces(path: str | None = None) -> list[tuple[int, ...]]:
+    """The pieces of a byte-level ``tokenizers`` file with word ends, as symbols.
 
     Defaults to ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR.
-    Word-end marks are left out: a piece may stand anywhere in a word.
+    Symbols are bytes; where a piece ends a word, its last one is 256 higher.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
@@ -32,23 +35,32 @@ def load_pieces(path: str | None = None) -> list[bytes]:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    names = {t.removesuffix("</w>") for t in model["model"]["vocab"] if t not in special}
-    return sorted({bytes(byte_of[c] for c in name) for name in names} - {b""})
+    pieces = set()
+    for name in model["model"]["vocab"].keys() - special:
+        piece = [byte_of[c] for c in name.removesuffix(_WORD_END)]
+        if piece and name.endswith(_WORD_END):
+            piece[-1] += _LAST
+        pieces.add(tuple(piece))
+    return sorted(pieces - {()})
 
 
 class PieceCounter:
-    """Counts the greedy longest-match pieces of single words."""
+    """Counts the greedy longest-match pieces of single words.
 
-    def __init__(self, pieces: list[bytes]):
-        self.edges: dict[int, int] = {}  # node * 256 + byte: next node
+    If no piece is marked as ending a word, all may stand anywhere.
+    """
+
+    def __init__(self, pieces: list[bytes] | list[tuple[int, ...]]):
+        self.last = _LAST if any(piece[-1] >= _LAST for piece in pieces) else 0
+        self.edges: dict[int, int] = {}  # node * 512 + symbol: next node
         ends, order, nodes = set(), [], 1
         for piece in pieces:
             at = 0
-            for byte in piece:
-                step = at << 8 | byte
+            for symbol in piece:
+                step = at << 9 | symbol
                 if step not in self.edges:
                     self.edges[step] = nodes
-                    order.append((len(order), at, byte, nodes))
+                    order.append((len(order), at, symbol, nodes))
                     nodes += 1
                 at = self.edges[step]
             ends.add(at)
@@ -56,27 +68,27 @@ class PieceCounter:
         depth = [0] * nodes
         for _, parent, _, node in order:
             depth[node] = depth[parent] + 1
-        for _, parent, byte, node in sorted(order, key=lambda x: depth[x[3]]):
+        for _, parent, symbol, node in sorted(order, key=lambda x: depth[x[3]]):
             if node in ends:
                 self.fail[node], self.popped[node] = 0, 1
                 continue
             back, popped = self.fail[parent], self.popped[parent]
-            while back >= 0 and back << 8 | byte not in self.edges:
+            while back >= 0 and back << 9 | symbol not in self.edges:
                 popped += self.popped[back]
                 back = self.fail[back]
             if back >= 0:
-                self.fail[node], self.popped[node] = self.edges[back << 8 | byte], popped
+                self.fail[node], self.popped[node] = self.edges[back << 9 | symbol], popped
 
     def count(self, word: bytes) -> int:
         """Pieces of ``word``; 1 if the vocabulary can't spell it."""
         at = total = 0
-        for byte in word:
-            while at << 8 | byte not in self.edges:
+        for symbol in (*word[:-1], word[-1] + self.last):
+            while at << 9 | symbol not in self.edges:
                 if self.fail[at] < 0:
                     return 1
                 total += self.popped[at]
                 at = self.fail[at]
-            at = self.edges[at << 8 | byte]
+            at = self.edges[at << 9 | symbol]
         while at:
             if self.fail[at] < 0:
                 return 1

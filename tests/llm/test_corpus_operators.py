@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small invented rows with odd ones among them."""
 
 import hashlib
+import json
 import random
 import re
 from collections import defaultdict
@@ -181,6 +182,15 @@ def test_token_counts_equal_greedy_matching(documents, nothing):
     assert tokens.count_tokens(nothing, pieces).count() == 0
 
 
+def test_pieces_that_end_words_match_only_there(tmp_path):
+    vocabulary = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab</w>", "abc", "bc</w>", "<end>"]
+    path = tmp_path / "pieces.json"
+    path.write_text(json.dumps({"added_tokens": [{"content": "<end>"}], "model": {"vocab": {t: i for i, t in enumerate(vocabulary)}}}))
+    counter = tokens.PieceCounter(tokens.load_pieces(str(path)))
+    # ab|, a b ab|, a bc|, abc a|
+    assert [counter.count(w) for w in (b"ab", b"abab", b"abc", b"abca")] == [1, 3, 2, 2]
+
+
 def repeated_words(rows, n=50):
     """Word positions of each text that lie in ``n`` words standing somewhere else too."""
     words = {i: [w for w in re.split(SPACE, low(text)) if w] for i, text, *_ in rows}
