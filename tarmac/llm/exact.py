@@ -24,18 +24,22 @@ FILTER_KEYS = 400_000  # distinct texts per filter, about; a filter takes nine b
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_points, digest): code points and SHA-256 of the text without white space."""
+    """(doc_id, row, n_points, digest): a number for each row, code points, and SHA-256 of the text without white space.
+
+    Row numbers hold only once the result is written.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
-    return documents.select("doc_id", F.length(text).alias("n_points"), F.unhex(F.sha2(bare, 256)).alias("digest"))
+    row = F.monotonically_increasing_id().alias("row")
+    return documents.select("doc_id", row, F.length(text).alias("n_points"), F.unhex(F.sha2(bare, 256)).alias("digest"))
 
 
 def group_copies(prints: DataFrame) -> DataFrame:
     """(digest, best, group_size): one row per distinct text.
 
-    ``best`` is the row to keep: most code points, then smallest doc_id.
+    ``best`` is the row to keep: most code points, then smallest doc_id, null last.
     """
-    row = F.struct((-F.col("n_points")).alias("order"), "doc_id")
+    row = F.struct((-F.col("n_points")).alias("order"), F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
     return prints.groupBy("digest").agg(F.min(row).alias("best"), F.count("*").alias("group_size"))
 
 
@@ -83,8 +87,9 @@ def find_copies(documents: DataFrame, batches: int = 2) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Documents are taken in ``batches`` by ascending doc_id, as they would
-    arrive over time; the result doesn't depend on their number.  Repeated
-    rows of one doc_id count as rows of their own.
+    arrive over time, those without one first; the result doesn't depend on
+    their number.  Repeated rows of one doc_id count as rows of their own, and
+    exactly one row of each group is kept.
     """
     prints = materialize(fingerprints(documents), "fingerprints")
     cuts = prints.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
@@ -95,13 +100,14 @@ def find_copies(documents: DataFrame, batches: int = 2) -> DataFrame:
         if low is not None:
             batch = batch.where(F.col("doc_id") > low)
         if high is not None:
-            batch = batch.where(F.col("doc_id") <= high)
+            in_time = F.col("doc_id") <= high
+            batch = batch.where(in_time | F.isnull("doc_id") if low is None else in_time)
         groups = materialize(group_copies(batch), "batch")
         snapshot = groups if snapshot is None else materialize(add_batch(snapshot, groups), "snapshot")
     return prints.join(snapshot, "digest").select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("doc_id") == F.col("best.doc_id")).alias("kept"),
+        (F.col("row") == F.col("best.row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

@@ -64,6 +64,16 @@ def test_exact_copies(documents, nothing, rows):
     assert exact.find_copies(nothing).count() == 0
 
 
+def test_exact_copies_of_rows_without_id(spark):
+    rows = [(None, "a b"), (None, "ab"), (1, "ab"), (2, "x"), (2, "x"), (None, "alone"), (3, "y"), (4, "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for batches in (1, 3):
+        found = exact.find_copies(table, batches).collect()
+        assert sorted(((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in found)) == [
+            (0, 0, 1, True), (0, 0, 3, False), (0, 0, 3, True), (1, 0, 3, False), (2, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 4, 1, True)
+        ]
+
+
 def test_filters_know_their_keys():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 50, 30_000):
