@@ -107,9 +107,8 @@ def test_blocks_find_the_same_groups(spark, documents, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK", 4)
     signatures = similar._signatures(documents, 3, 90)
     members, _ = similar._still_apart(similar._buckets(signatures, 90), spark.createDataFrame([], "node long, component long"))
-    shingles = similar._shingles_of(documents, members.select("doc_id").distinct(), 3)
     found = defaultdict(set)
-    for r in connect(similar._compare_blocks(members, signatures, shingles, 90)).collect():
+    for r in connect(similar._compare_blocks(members, signatures, documents, 3, 90)).collect():
         found[r.component].add(r.node)
     assert found == {k: v for k, v in groups.items() if len(v) > 1}
 
