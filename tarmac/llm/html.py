@@ -173,7 +173,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     without url are taken as one site.
     """
     host = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), r"(?s)^(?:[a-z]+:)?//|[/?#:].*$", "")
-    cuts = unimportant_branches(pages)
+    # Written first, so that its size is known and large hosts stay spread over many tasks.
+    cuts = materialize(unimportant_branches(pages), "cuts")
 
     def extract(batches):
         for batch in batches:
