@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, exact, html, mixture, passages, quality, similar, tokens, toxicity
+from tarmac.llm import contamination, exact, html, mixture, passages, quality, secrets, similar, tokens, toxicity
 from tarmac.session import configure
 
 DECISION_SCORE = 0.3
@@ -101,3 +101,17 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length in code points."""
     texts = html.extract_text(read_table(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known form, and where all of them are."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
+    known = [kind for kind in secrets.KINDS if kind != "random"]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, known),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
