@@ -91,14 +91,22 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     usual = (n - 1) * LANGUAGE_CHANGES
     mixed = _below((usual - changes + 0.5) / F.sqrt(usual * (1 - LANGUAGE_CHANGES)))
 
-    centred = F.transform("_values", lambda v: v - F.aggregate("_values", F.lit(0.0), lambda a, b: a + b) / n)
-    rows = rows.select("*", uniform.alias("_uniform"), mixed.alias("_mixed"), F.transform(F.array(centred), lambda c: c)[0].alias("_centred"))
-    total = lambda products: F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-    spread = total(F.transform("_centred", lambda v: v * v))
-    steps = total(F.zip_with(F.slice("_centred", F.lit(1), F.length("match") - 1), F.slice("_centred", F.lit(2), F.length("match") - 1), lambda a, b: a * b))
-    correlation = F.least(F.when(spread > 0, F.abs(steps / spread)).otherwise(1.0), F.lit(0.999))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+    others = F.length("match") - 1
+    sums = rows.select(
+        "*",
+        uniform.alias("_uniform"),
+        mixed.alias("_mixed"),
+        (total("_values") / n).alias("_mean"),
+        total(F.transform("_values", lambda v: v * v)).alias("_squares"),
+        total(F.zip_with(F.slice("_values", F.lit(1), others), F.slice("_values", F.lit(2), others), lambda a, b: a * b)).alias("_products"),
+    )
+    mean, ends = F.col("_mean"), F.col("_values")[0] + F.element_at("_values", -1)
+    spread = F.col("_squares") - n * mean * mean
+    steps = F.col("_products") - mean * (2 * n * mean - ends) + (n - 1) * mean * mean
+    correlation = F.least(F.when(spread > 1e-6, F.abs(steps / spread)).otherwise(1.0), F.lit(0.999))
     unordered = _below((F.atanh(correlation) - F.atanh(F.lit(ORDERED))) * F.sqrt(n - 3))
-    return rows.select(*tokens.columns, "encoding", F.greatest("_uniform", "_mixed", unordered).alias("chance"))
+    return sums.select(*tokens.columns, "encoding", F.greatest("_uniform", "_mixed", unordered).alias("chance"))
 
 
 def discoveries(tokens: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
@@ -130,19 +138,17 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     found = [F.struct(F.lit(i).alias("kind"), _matches(p).alias("matches")) for i, p in enumerate(PATTERNS.values())]
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.array(*found).alias("found"))
     texts = materialize(texts, "secrets")  # small, and keeps the row numbers
-    each_kind = texts.select("row", F.inline("found")).select("row", "kind", F.posexplode("matches").alias("place", "at"))
+    each = texts.select("row", F.inline("found")).select("row", "kind", F.posexplode("matches").alias("place", "at")).select("row", "kind", "place", "at.*")
     so_far = Window.partitionBy("row", "kind").orderBy("place")
-    size = F.length("at.match")
-    spans = each_kind.select("row", "kind", F.col("at.match").alias("match"), F.sum(F.col("at.skip") + size).over(so_far).alias("end"))
-    assigned = KINDS.index("assign")
-    known = spans.where(
-        (F.col("kind") != KINDS.index("random"))
-        & ((F.col("kind") != assigned) | (F.length(F.regexp_extract("match", ASSIGNED, 2)) >= MIN_VALUE))
-    )
-    random = discoveries(with_randomness(spans.where(F.col("kind") == KINDS.index("random"))))
-    listed = known.unionByName(random.select(known.columns)).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("end") - F.length("match")).alias("start"), "kind", "end"))).alias("spans")
-    )
+    end = F.sum(F.col("skip") + F.length("match")).over(so_far)
+    span = F.struct((F.col("end") - F.length("match")).alias("start"), "kind", "end").alias("span")
+
+    known = each.where(F.col("kind") != KINDS.index("random")).select("row", "kind", "match", end.alias("end"))
+    known = known.where((F.col("kind") != KINDS.index("assign")) | (F.length(F.regexp_extract("match", ASSIGNED, 2)) >= MIN_VALUE))
+    # Tested where the texts table is read, not after the shuffle, whose few bytes may all come to one task.
+    tested = with_randomness(each.where(F.col("kind") == KINDS.index("random")))
+    random = discoveries(tested.select("row", "kind", "match", "encoding", "chance", end.alias("end")))
+    listed = known.select("row", span).unionByName(random.select("row", span)).groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     names = F.array(*map(F.lit, KINDS))
     named = F.transform("spans", lambda s: F.struct(names[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return texts.join(listed, "row", "left").select("doc_id", F.coalesce(named, F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")).alias("spans"))
