@@ -46,6 +46,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.messages import message_problem, message_records
 
+BatchFunction = Callable[[DataFrame, int], None]
+
 MICROS = 1_000_000
 # Buckets per block of the suffix-minimum pass.
 BLOCK = 4096
@@ -188,25 +190,24 @@ def new_first_deliveries(deliveries: DataFrame, seen: DataFrame | None) -> DataF
     return firsts if seen is None else firsts.join(seen.select("message_id"), "message_id", "left_anti")
 
 
-def kept_partials(windows: DataFrame, bounds: DataFrame | None, progress: Progress, spec: WindowSpec) -> DataFrame:
-    """Partial window counts of one batch, after the per-arrival drop rule.
-
-    ``windows`` are the (late message, window) rows of ``message_windows``;
-    ``bounds`` the batch's ``earliest_arrival_from`` table, or None to keep
-    every row; ``progress`` is that of earlier batches.  Returns end_bucket, airport, delay_count, delay_minutes.
-    """
-    if bounds is not None:
-        joined = windows.join(bounds, "end_bucket", "left")
-        end_us = F.col("end_bucket") * F.lit(spec.slide_us)
-        watermark = F.when(F.col("a") > F.lit(progress.received), F.lit(progress.watermark)).otherwise(F.lit(progress.settled))
-        windows = joined.where(
-            (end_us > watermark) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
-        )
+def window_partials(windows: DataFrame) -> DataFrame:
+    """Late flights and minutes per end_bucket and airport of some ``message_windows``."""
     return windows.groupBy("end_bucket", "airport").agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("delay").alias("delay_minutes")
     )
 
 
+def is_in_time(progress: Progress, spec: WindowSpec) -> F.Column:
+    """Whether a (late message, window) row is kept by the per-arrival drop rule.
+
+    A condition on ``message_windows`` joined with the batch's
+    ``earliest_arrival_from``; ``progress`` is that of earlier batches.
+    """
+    end_us = F.col("end_bucket") * F.lit(spec.slide_us)
+    watermark = F.when(F.col("a") > F.lit(progress.received), F.lit(progress.watermark)).otherwise(F.lit(progress.settled))
+    return (end_us > watermark) & (F.col("first_after").isNull() | (F.col("a") <= F.col("first_after")))
+
+
 def with_window_bounds(windows: DataFrame, spec: WindowSpec) -> DataFrame:
     """Replace ``end_bucket`` by timestamp columns window_start and window_end."""
     end_us = F.col("end_bucket") * F.lit(spec.slide_us)
@@ -259,11 +260,6 @@ class BatchStateLog:
             return None
         return self.spark.read.schema(schema).parquet(self._path(kind, batch_id))
 
-    def _all_seen(self, batch_id: int) -> DataFrame | None:
-        """Ids of all batches before ``batch_id``, where each has stored its new ones."""
-        seen = self._stored("seen", "message_id bigint, p bigint, batch bigint")
-        return None if seen is None else seen.where(F.col("batch") < batch_id).drop("batch")
-
     def _log_entry(self, progress: Progress) -> None:
         entry = self.spark.createDataFrame([astuple(progress)], LOG_ENTRY)
         entry.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/log")
@@ -276,12 +272,8 @@ class ArrivalWatermarkReport(BatchStateLog):
     (window_start, window_end, airport, delay_count, delay_minutes) and must
     write them idempotently for that batch id.
 
-    With ``drop_late=False`` nothing is dropped: every message counts
-    whatever its arrival, each batch emits the running totals of the windows
-    it changed (the latest row per window is its total; ``flush`` emits every
-    window once more as final), and the seen-id state keeps every message id
-    (it cannot be pruned without a bound on redelivery delay), each batch
-    adding its own.
+    ``dropped`` gets, in the same way, the counts of what each batch has dropped
+    per window and airport.
 
     ``flush`` ends the input for good: messages that come later raise an error.
     """
@@ -291,15 +283,15 @@ class ArrivalWatermarkReport(BatchStateLog):
         spark: SparkSession,
         state_dir: str,
         spec: WindowSpec,
-        emit: Callable[[DataFrame, int], None],
-        drop_late: bool = True,
-        quarantine: Callable[[DataFrame, int], None] | None = None,
+        emit: BatchFunction,
+        quarantine: BatchFunction | None = None,
+        dropped: BatchFunction | None = None,
     ):
         super().__init__(spark, state_dir)
         self.spec = spec
         self.emit = emit
-        self.drop_late = drop_late
         self.quarantine = quarantine
+        self.dropped = dropped
 
     def process(self, deliveries: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of deliveries (``foreachBatch`` callback)."""
@@ -308,54 +300,43 @@ class ArrivalWatermarkReport(BatchStateLog):
             if self._ended() and not deliveries.isEmpty():
                 raise ValueError(f"the input of the report in {self.state_dir} has ended, but more messages arrived")
             earlier = self._previous(batch_id)
-            seen = self._state("seen", earlier.batch_id, "message_id bigint, p bigint") if self.drop_late else self._all_seen(batch_id)
+            seen = self._state("seen", earlier.batch_id, "message_id bigint, p bigint")
             open_prev = self._open_windows(earlier.batch_id)
             firsts = new_first_deliveries(deliveries, seen).persist()
             if self.quarantine is not None:
                 self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
             windows = message_windows(firsts.where(F.col("delay") > 0), self.spec)
-            bounds = None
-            if self.drop_late:
-                bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), self.spec).persist()
-            partials = kept_partials(windows, bounds, earlier, self.spec)
+            bounds = earliest_arrival_from(deliveries, windows.select("end_bucket").distinct(), self.spec).persist()
+            judged = windows.join(bounds, "end_bucket", "left")
+            in_time = is_in_time(earlier, self.spec)
+            if self.dropped is not None:
+                self.dropped(with_window_bounds(window_partials(judged.where(~in_time)), self.spec), batch_id)
+            partials = window_partials(judged.where(in_time))
             progress = earlier.after(deliveries, batch_id)
             merged = partials if open_prev is None else open_prev.unionByName(partials)
             totals = merged.groupBy("end_bucket", "airport").agg(
                 F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
             )
-            touched = None if self.drop_late else partials.select("end_bucket", "airport")
-            self._emit_windows(totals, progress.settled, batch_id, touched)
+            self._emit_windows(totals, progress.settled, batch_id)
             ids = firsts.select("message_id", "p")
-            if self.drop_late:
-                ids = ids if seen is None else seen.unionByName(ids)
-                ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(progress.settled))
+            ids = ids if seen is None else seen.unionByName(ids)
+            ids = ids.where(F.col("p") + F.lit(self.spec.length_us) > F.lit(progress.settled))
             ids.write.mode("overwrite").parquet(self._path("seen", batch_id))
             self._log_entry(progress)
             firsts.unpersist()
-            if bounds is not None:
-                bounds.unpersist()
+            bounds.unpersist()
         finally:
             deliveries.unpersist()
 
-    def _emit_windows(self, windows: DataFrame, watermark: int, batch_id: int, touched: DataFrame | None = None) -> None:
-        """Store the batch's windows and emit those that are finished.
-
-        Finished windows are emitted once.  Without drops no window ever
-        finishes before the input ends, so the windows a batch ``touched``
-        are emitted with their running totals instead (an update log: the
-        latest row of a window is its current total).
-        """
-        end_us = F.col("end_bucket") * F.lit(self.spec.slide_us)
-        final = watermark == END_OF_INPUT or self.drop_late
-        closes = end_us <= F.lit(watermark) if final else F.lit(False)
+    def _emit_windows(self, windows: DataFrame, watermark: int, batch_id: int) -> None:
+        """Store the batch's windows and emit those that are finished, once."""
+        closes = F.col("end_bucket") * F.lit(self.spec.slide_us) <= F.lit(watermark)
+        if watermark == END_OF_INPUT:
+            closes = F.lit(True)
         path = self._path("windows", batch_id)
         windows.select("*", closes.alias("closed")).write.mode("overwrite").parquet(path)
         stored = self.spark.read.schema(f"{WINDOW_STATE}, closed boolean").parquet(path)
-        if touched is not None and not final:
-            out = stored.join(touched.distinct(), ["end_bucket", "airport"], "left_semi")
-        else:
-            out = stored.where("closed")
-        self.emit(with_window_bounds(out.drop("closed"), self.spec), batch_id)
+        self.emit(with_window_bounds(stored.where("closed").drop("closed"), self.spec), batch_id)
 
     def _open_windows(self, batch_id: int | None) -> DataFrame | None:
         stored = self._state("windows", batch_id, f"{WINDOW_STATE}, closed boolean")
@@ -376,7 +357,7 @@ class ArrivalWatermarkReport(BatchStateLog):
 
 def start_batches(
     stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
+    process: BatchFunction,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -390,40 +371,3 @@ def start_batches(
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
-
-class LateFlightRelay(BatchStateLog):
-    """Relay every late-flight message once, its payload unchanged.
-
-    Lateness is decided by a message's first delivery; the ids of messages
-    already seen are kept so a later redelivery is never relayed again.
-    ``publish(rows, batch_id)`` receives ``message_id, value`` rows and must
-    write them idempotently for that batch id; ``quarantine`` likewise gets
-    the unusable messages.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        state_dir: str,
-        publish: Callable[[DataFrame, int], None],
-        quarantine: Callable[[DataFrame, int], None] | None = None,
-    ):
-        super().__init__(spark, state_dir)
-        self.publish = publish
-        self.quarantine = quarantine
-
-    def process(self, deliveries: DataFrame, batch_id: int) -> None:
-        deliveries = deliveries.select("message_id", "publish_time", "received_time", "delivery_attempt", "value").persist()
-        try:
-            firsts = new_first_deliveries(deliveries, self._all_seen(batch_id)).persist()
-            if self.quarantine is not None:
-                self.quarantine(unusable_first_deliveries(deliveries, firsts), batch_id)
-            late = firsts.where(F.col("delay") > 0).select(
-                "message_id", F.timestamp_micros("a").alias("received_time"), "delivery_attempt"
-            )
-            payloads = deliveries.join(late, ["message_id", "received_time", "delivery_attempt"], "left_semi")
-            self.publish(payloads.select("message_id", "value").dropDuplicates(["message_id"]), batch_id)
-            firsts.select("message_id", "p").write.mode("overwrite").parquet(self._path("seen", batch_id))
-            firsts.unpersist()
-        finally:
-            deliveries.unpersist()

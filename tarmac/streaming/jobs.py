@@ -23,7 +23,7 @@ from tarmac.functions.records import sql_message_records
 from tarmac.session import fresh_dir, job
 from tarmac.sources import topic
 from tarmac.sources.tables import flight_file_lines
-from tarmac.streaming import arrival
+from tarmac.streaming import arrival, once
 
 # A pattern, so that a table of one file and one that is a folder of part files are both read.
 ARCHIVE = "flight_messages.parque[t]"
@@ -79,9 +79,15 @@ def drain_topic(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFra
 
 def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Relay each late-flight message once, payload unchanged; unusable ones go to quarantine."""
-    quarantine = _batch_writer(f"{out}/quarantine", lambda rows: rows)
-    relay = arrival.LateFlightRelay(spark, f"{out}/state", _batch_writer(f"{out}/topic", _published), quarantine)
-    _run_to_end(deliveries, f"{out}/checkpoint", relay.process)
+    publish = _batch_writer(f"{out}/topic", lambda rows: _published(rows.where("delay > 0").select("message_id", "value")))
+    quarantine = _batch_writer(f"{out}/quarantine", once.unusable)
+
+    def relay(messages: DataFrame, batch_id: int) -> None:
+        used = once.store_batch(messages.where("value IS NOT NULL OR problem IS NOT NULL"), f"{out}/used", batch_id)
+        publish(used, batch_id)
+        quarantine(used, batch_id)
+
+    once.start_updates(once.first_messages(deliveries, F.col("arr_delay") > 0), relay, f"{out}/checkpoint").awaitTermination()
     return topic.read_topic(spark, f"{out}/topic").select("message_id", "value")
 
 
@@ -90,29 +96,29 @@ def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) ->
 TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, airport string, delay_count bigint, delay_minutes bigint"
 
 
-def _windowed_totals(
-    spark: SparkSession, deliveries: DataFrame, out: str, spec: arrival.WindowSpec, finish: bool = True
-) -> DataFrame:
-    sink = f"{out}/table"
-    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, lambda rows: rows), drop_late=False)
-    _run_to_end(deliveries, f"{out}/checkpoint", report.process)
-    if finish:
-        report.flush()
-    updates = spark.read.schema(f"{TOTALS_SCHEMA}, batch bigint").parquet(sink)
-    latest = updates.groupBy("window_start", "airport").agg(
-        F.max_by(F.struct("window_end", "delay_count", "delay_minutes"), "batch").alias("v")
+def _windowed_totals(spark: SparkSession, deliveries: DataFrame, out: str, spec: arrival.WindowSpec) -> DataFrame:
+    """Each batch adds what its new messages contribute to a table of counts; the totals are their sums."""
+
+    def counts(messages: DataFrame) -> DataFrame:
+        late = messages.where("delay > 0").withColumn("p", F.unix_micros("publish_time"))
+        return arrival.with_window_bounds(arrival.window_partials(arrival.message_windows(late, spec)), spec)
+
+    messages = once.first_messages(deliveries)
+    once.start_updates(messages, _batch_writer(f"{out}/table", counts), f"{out}/checkpoint").awaitTermination()
+    added = spark.read.schema(TOTALS_SCHEMA).parquet(f"{out}/table")
+    return added.groupBy("window_start", "window_end", "airport").agg(
+        F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
     )
-    return latest.select("window_start", "v.window_end", "airport", "v.delay_count", "v.delay_minutes")
 
 
-def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str, finish: bool = True) -> DataFrame:
-    """Late flights per 5-second window and airport (count and minutes)."""
-    return _windowed_totals(spark, deliveries, out, arrival.TUMBLING_5S, finish)
+def tumbling_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
+    """Late flights per 5-second window and airport (count and minutes) so far."""
+    return _windowed_totals(spark, deliveries, out, arrival.TUMBLING_5S)
 
 
-def sliding_totals(spark: SparkSession, deliveries: DataFrame, out: str, finish: bool = True) -> DataFrame:
-    """Late flights per 10-second window every 5 seconds and airport."""
-    return _windowed_totals(spark, deliveries, out, arrival.SLIDING_10S_EVERY_5S, finish)
+def sliding_totals(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
+    """Late flights per 10-second window every 5 seconds and airport so far."""
+    return _windowed_totals(spark, deliveries, out, arrival.SLIDING_10S_EVERY_5S)
 
 
 def cogrouped_windows(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:

@@ -121,7 +121,7 @@ def test_redelivery_in_a_later_batch_counts_once(spark, scratch):
     first = [_delivery(1, 1, 1, 5), _delivery(2, 2, 2, 7, value=b"<null>")]
     again = [_delivery(1, 1, 3, 5, attempt=2), _delivery(2, 2, 4, 7, attempt=2), _delivery(2, 2, 4, 7, attempt=2)]
     _land(spark, src, "a", first)
-    running = jobs.tumbling_totals(spark, topic.read_topic_stream(spark, src, max_files_per_trigger=1), out, finish=False)
+    running = jobs.tumbling_totals(spark, topic.read_topic_stream(spark, src, max_files_per_trigger=1), out)
     assert _windows(running) == [(0, "LAX", 1, 5)]
     _land(spark, src, "b", again)
     result = jobs.tumbling_totals(spark, topic.read_topic_stream(spark, src, max_files_per_trigger=1), out)
