@@ -36,7 +36,7 @@ def delivery_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     )
 
 
-def _batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that overwrites the batch's own folder (idempotent)."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
@@ -45,7 +45,8 @@ def _batch_writer(path: str, shape: Callable[[DataFrame], DataFrame]) -> Callabl
     return write
 
 
-def _published(rows: DataFrame) -> DataFrame:
+def published(rows: DataFrame) -> DataFrame:
+    """``rows`` with the time at which they go to a topic."""
     return rows.select("*", F.current_timestamp().alias("publish_time"))
 
 
@@ -79,8 +80,8 @@ def drain_topic(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFra
 
 def relay_late_flights(spark: SparkSession, deliveries: DataFrame, out: str) -> DataFrame:
     """Relay each late-flight message once, payload unchanged; unusable ones go to quarantine."""
-    publish = _batch_writer(f"{out}/topic", lambda rows: _published(rows.where("delay > 0").select("message_id", "value")))
-    quarantine = _batch_writer(f"{out}/quarantine", once.unusable)
+    publish = batch_writer(f"{out}/topic", lambda rows: published(rows.where("delay > 0").select("message_id", "value")))
+    quarantine = batch_writer(f"{out}/quarantine", once.unusable)
 
     def relay(messages: DataFrame, batch_id: int) -> None:
         used = once.store_batch(messages.where("value IS NOT NULL OR problem IS NOT NULL"), f"{out}/used", batch_id)
@@ -104,7 +105,7 @@ def _windowed_totals(spark: SparkSession, deliveries: DataFrame, out: str, spec:
         return arrival.with_window_bounds(arrival.window_partials(arrival.message_windows(late, spec)), spec)
 
     messages = once.first_messages(deliveries)
-    once.start_updates(messages, _batch_writer(f"{out}/table", counts), f"{out}/checkpoint").awaitTermination()
+    once.start_updates(messages, batch_writer(f"{out}/table", counts), f"{out}/checkpoint").awaitTermination()
     added = spark.read.schema(TOTALS_SCHEMA).parquet(f"{out}/table")
     return added.groupBy("window_start", "window_end", "airport").agg(
         F.sum("delay_count").alias("delay_count"), F.sum("delay_minutes").alias("delay_minutes")
@@ -158,14 +159,16 @@ def watermarked_report(
 
     With ``publish`` the finished windows go to an output topic as rendered
     payloads beside their window bounds; otherwise they are appended to a
-    table.  Unusable messages go to a quarantine folder.  With ``finish``
+    table.  Unusable messages go to a quarantine folder, and what was dropped per
+    window and airport to a folder ``dropped``.  With ``finish``
     the input has ended and every open window is emitted; otherwise a later
     call with the same ``out`` resumes from the checkpoint.  Returns the sink.
     """
     sink = f"{out}/topic" if publish else f"{out}/table"
     shape = _as_messages if publish else (lambda rows: rows)
-    quarantine = _batch_writer(f"{out}/quarantine", lambda rows: rows)
-    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, _batch_writer(sink, shape), quarantine=quarantine)
+    quarantine = batch_writer(f"{out}/quarantine", lambda rows: rows)
+    dropped = batch_writer(f"{out}/dropped", lambda rows: rows)
+    report = arrival.ArrivalWatermarkReport(spark, f"{out}/state", spec, batch_writer(sink, shape), quarantine, dropped)
     _run_to_end(deliveries, f"{out}/checkpoint", report.process)
     if finish:
         report.flush()
@@ -273,9 +276,9 @@ _FIRSTS = (
     "arg_min_null(epoch_us(publish_time), (received_time, delivery_attempt)) AS p, "
     "arg_min_null(value, (received_time, delivery_attempt)) AS value FROM flight_messages GROUP BY message_id)"
 )
-_LATE = f"(SELECT message_id, a, p, value, dest AS airport, arr_delay AS delay FROM ({sql_message_records(_FIRSTS)}) WHERE arr_delay > 0)"
+LATE_MESSAGES_FIELDS_SQL = f"(SELECT message_id, a, p, value, dest AS airport, arr_delay AS delay FROM ({sql_message_records(_FIRSTS)}) WHERE arr_delay > 0)"
 
-LATE_MESSAGES_SQL = f"SELECT message_id, value FROM {_LATE}"
+LATE_MESSAGES_SQL = f"SELECT message_id, value FROM {LATE_MESSAGES_FIELDS_SQL}"
 
 # Watermark at each arrival instant: the largest publish time that arrived strictly earlier.
 _WATERMARKS = """
@@ -287,7 +290,7 @@ _WATERMARKS = """
 def windows_sql(length_s: int, slide_s: int, drop_late: bool) -> str:
     per = length_s // slide_s
     slide_us, length_us = slide_s * 1_000_000, length_s * 1_000_000
-    wins = f"(SELECT l.*, (l.p // {slide_us} + k) * {slide_us} AS end_us FROM {_LATE} l, range(1, {per + 1}) t(k))"
+    wins = f"(SELECT l.*, (l.p // {slide_us} + k) * {slide_us} AS end_us FROM {LATE_MESSAGES_FIELDS_SQL} l, range(1, {per + 1}) t(k))"
     kept = f"(SELECT x.* FROM {wins} x JOIN {_WATERMARKS} m ON m.r = x.a WHERE m.w IS NULL OR x.end_us > m.w)"
     source = kept if drop_late else wins
     return f"""
