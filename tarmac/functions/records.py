@@ -177,6 +177,26 @@ def record_is_valid(record_cols: dict[str, Column], exact_count: Column) -> Colu
     return ok
 
 
+_PLAIN_NUMBER = r"[ \t\n\x0b\f\r]*[+-]?[0-9]{1,18}[ \t\n\x0b\f\r]*"
+
+
+def is_valid_line(line: Column | str, numbers: tuple[int, ...] = (1, 2, 5, 6, 7, 8, 9, 10, 11), fields: int = 12, more: bool = False) -> Column:
+    """True when field 0 is a date, the fields in ``numbers`` are integers and there are ``fields`` fields.
+
+    The defaults describe a valid record; with ``more`` further fields may
+    follow.  For use in filters: one pattern decides for nearly every line,
+    while a filter on parsed fields would parse them all, and again behind it.
+    """
+    line = _col(line)
+    # Numbers of up to 18 digits fit in 64 bits; lines with longer ones are looked at more closely.
+    parts = ["[^,]*", *(_PLAIN_NUMBER if i in numbers else "[^,]*" for i in range(1, fields))]
+    plain = line.rlike("^" + ",".join(parts) + (r"(,|\z)" if more else r"\z"))
+    pieces = split_fields(line)
+    enough = F.size(pieces) >= fields if more else F.size(pieces) == fields
+    parsed = F.transform(pieces, lambda text, i: ~i.isin(*numbers) | strict_long(text).isNotNull())
+    return strict_date(line_field(line, FLIGHT_DATE)).isNotNull() & F.when(plain, True).otherwise(enough & F.forall(parsed, lambda ok: ok))
+
+
 # The same rules in DuckDB SQL, for reference queries over the same tables.
 # Lists are 1-based there, so field i is f[i + 1].
 SQL_WHITE_SPACE = r"[ \t\n\r\x0B\f]*"

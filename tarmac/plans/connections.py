@@ -16,12 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.records import has_at_least_fields, line_field, sql_strict_integer, strict_date, strict_long
+from tarmac.functions.records import is_valid_line, line_field, sql_strict_integer, strict_date, strict_long
 from tarmac.session import job
 from tarmac.sources import tables
 
 MIN_CONNECTION, MAX_CONNECTION = 30, 180  # minutes
 DAY = 24 * 60
+# Places of the numbers that a line must have: clock times of departure and arrival, and minutes late.
+NUMBERS = {"airline": 1, "left": 5, "left_late": 6, "came": 7, "came_late": 8}
 
 
 def clock_minutes(time: Column) -> Column:
@@ -36,17 +38,14 @@ def flight_times(lines: DataFrame) -> DataFrame:
     planned_arrival and arrival.  The planned departure lies on the flight date;
     the planned arrival is the first moment after it with the planned clock time.
     """
-    number = {name: strict_long(line_field("line", i)) for name, i in (("airline", 1), ("left", 5), ("left_late", 6), ("came", 7), ("came_late", 8))}
-    fields = F.struct(
+    number = {name: strict_long(line_field("line", i)) for name, i in NUMBERS.items()}
+    flights = lines.where(is_valid_line("line", tuple(NUMBERS.values()), fields=9, more=True)).select(
         strict_date(line_field("line", 0)).alias("day"),
         line_field("line", 3).alias("origin"),
         line_field("line", 4).alias("dest"),
         *[value.alias(name) for name, value in number.items()],
     )
-    # The generator keeps the filters below from being moved into the parse, which would then run several times.
-    flights = lines.where(has_at_least_fields("line", 9)).select(F.explode(F.array(fields)).alias("f")).select("f.*")
     left, came = clock_minutes(F.col("left")), clock_minutes(F.col("came"))
-    flights = flights.where("day IS NOT NULL AND airline IS NOT NULL AND left_late IS NOT NULL AND came_late IS NOT NULL")
     flights = flights.where(left.isNotNull() & came.isNotNull())
     # A delay is taken modulo a day first: any 64-bit number may stand there.
     planned_clock = lambda clock, late: F.pmod(clock - F.pmod(late, F.lit(DAY)), F.lit(DAY))

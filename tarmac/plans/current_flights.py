@@ -33,8 +33,10 @@ def merge_landed_lines(lines: DataFrame, table: CurrentRows, classified_dir: str
     ``classified_dir`` receives the typed lines and, under ``outcome=rejected``,
     those that are no valid records, with the reason.
     """
-    write_classified(classify_lines(lines, keep=("line_id", "file_path", "line_no", "landed_at")), classified_dir)
-    table.merge(lines.sparkSession.read.parquet(classified_dir).where(F.col("outcome") == VALID))
+    classified = classify_lines(lines, keep=("line_id", "file_path", "line_no", "landed_at"))
+    write_classified(classified, classified_dir)
+    stored = lines.sparkSession.read.schema(classified.schema.add("outcome", "string")).parquet(classified_dir)
+    table.merge(stored.where(F.col("outcome") == VALID))
 
 
 def rejected_lines(spark: SparkSession, classified_dir: str) -> DataFrame:

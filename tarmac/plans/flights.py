@@ -19,6 +19,7 @@ from tarmac.functions.records import (
     WHITE_SPACE,
     is_late,
     is_usable,
+    is_valid_line,
     has_at_least_fields,
     record_is_valid,
     split_fields,
@@ -200,6 +201,14 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "file_p
     return parsed.select("*", reason.alias("reason")).drop("_enough", "_too_many")
 
 
+def valid_flights(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """The typed fields of every valid record, beside the columns in ``keep``.
+
+    Fields that a job doesn't use are never parsed.
+    """
+    return lines.where(is_valid_line("line")).select(*keep, *typed_flight_record("line"))
+
+
 def write_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write valid records and rejects in one pass, split by an ``outcome`` folder.
 
@@ -338,6 +347,8 @@ SELECT airport, text, encode(text) AS payload FROM (
     FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest))
 """
 
+RENDERED_REPORT_LINES_SQL = f"SELECT text AS value FROM ({RENDERED_REPORT_SQL})"
+
 FLATTENED_REPORT_SQL = f"""
 SELECT dest AS airport, [count(*)] AS lista_Qtd_Atrasos, [sum(arr_delay)::BIGINT] AS lista_Tempo_Atrasos
 FROM ({_REPORT}) WHERE arr_delay > 0 GROUP BY dest

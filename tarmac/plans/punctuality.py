@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.records import is_late, is_usable, sql_flight_records, with_flight_fields
-from tarmac.plans.flights import TYPED_FLIGHT_RECORDS_SQL, classify_lines
+from tarmac.plans.flights import TYPED_FLIGHT_RECORDS_SQL, valid_flights
 from tarmac.plans.messages import first_delivery
 from tarmac.session import job
 from tarmac.sources import tables
@@ -85,10 +85,7 @@ def redelivery_rate(messages: DataFrame) -> DataFrame:
 
 def daily_delays(lines: DataFrame) -> DataFrame:
     """Per flight date and destination: late flights and their delay minutes (valid records only)."""
-    records = classify_lines(lines)
-    # Lateness is cheap to test, so it filters first; full validity is then
-    # checked only for late lines.
-    late = records.where(F.col("arr_delay") > 0).where(F.col("reason").isNull())
+    late = valid_flights(lines, keep=()).where(is_late("arr_delay"))
     return late.groupBy("flight_date", F.col("dest").alias("airport")).agg(
         F.count(F.lit(1)).alias("delay_count"), F.sum("arr_delay").alias("delay_minutes")
     )

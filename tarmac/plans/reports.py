@@ -22,7 +22,7 @@ from tarmac.functions.records import is_late, sql_flight_records, sql_message_re
 from tarmac.plans.messages import FIRST_DELIVERIES_SQL, late_message_keys, quarantine_messages
 from tarmac.session import fresh_dir, fresh_table_name, job, materialize
 from tarmac.sources import tables
-from tarmac.sources.text import write_text_lines
+from tarmac.sources.text import read_text_lines, read_text_lines_skip_first, write_text_lines
 from tarmac.sources.warehouse import append_to_table
 
 # Column names of the delay table a warehouse load declares.
@@ -92,6 +92,18 @@ def run_delay_report_job(
     return report
 
 
+def report_delay_files(spark: SparkSession, input_uri: str, output_uri: str, quarantine_uri: str) -> DataFrame:
+    """The delay report from text files to text files; returns the written lines.
+
+    Reads every file under ``input_uri``, the first line of each left out, and
+    writes one line of tuple text per airport under ``output_uri``.
+    """
+    records = with_flight_fields(read_text_lines_skip_first(spark, input_uri).withColumnRenamed("value", "line"))
+    unusable_lines(records, keep=("file_path", "line")).write.parquet(quarantine_uri)
+    write_text_lines(render_delay_report(delay_report(records)), output_uri, column="text")
+    return read_text_lines(spark, output_uri).select("value")
+
+
 # Registered jobs: each reads the tables in ``tables_dir`` and writes its
 # outputs under a fresh folder of the session's checkpoint directory.
 

@@ -103,6 +103,16 @@ def tokenize_files(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     return read_text_lines(spark, output_dir).select("value")
 
 
+def extract_keywords_from_files(spark: SparkSession, input_dir: str, output_dir: str, words: tuple[str, ...] = ("quatro", "um")) -> DataFrame:
+    """Write every token that equals one of ``words`` as a line under ``output_dir``.
+
+    Reads all text files under ``input_dir``; returns the output read back.
+    """
+    pieces = read_text_lines(spark, input_dir).select(F.explode(F.split("value", " ", -1)).alias("value"))
+    write_text_lines(pieces.where(F.col("value").isin(*words)), output_dir)
+    return read_text_lines(spark, output_dir).select("value")
+
+
 # Reference SQL (DuckDB, over the tables as views of the same names).
 
 TOKENS_SQL = """
@@ -129,6 +139,10 @@ FROM (SELECT DISTINCT word FROM keyword_lists WHERE list_name = 'numbers' AND wo
 LEFT JOIN ({TOKEN_COUNTS_SQL}) c ON c.token = w.word
 """
 
+KEYWORD_LINES_SQL = """
+SELECT value FROM (SELECT unnest(string_split(regexp_replace(line, '\\r$', ''), ' ')) AS value FROM text_lines) WHERE value IN ('quatro', 'um')
+"""
+
 TOKEN_LINES_SQL = """
 SELECT unnest(string_split(regexp_replace(line, '\\r$', ''), ' ')) AS value FROM text_lines
 """

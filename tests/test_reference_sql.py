@@ -5,11 +5,17 @@ import os
 
 import pytest
 
-from tarmac.plans import custom, flights, messages, reports, text
+from tarmac.plans import connections, current_flights, custom, file_copies, flights, messages, reports, text
+from tarmac.streaming import alerts, corrections
 from tarmac.streaming import jobs as streams
 from tests.compare import assert_same_bag, duckdb_rows, spark_rows
 
 CASES = {
+    "merge_flight_records": (current_flights.merge_flight_records, current_flights.CURRENT_FLIGHTS_SQL),
+    "missed_connections": (connections.missed_connections, connections.MISSED_CONNECTIONS_SQL),
+    "feed_duplicate_files": (file_copies.feed_duplicate_files, file_copies.COPIED_FILES_SQL),
+    "stream_delay_alerts": (alerts.stream_delay_alerts, alerts.DELAY_ALERTS_SQL),
+    "stream_report_corrections": (corrections.stream_report_corrections, corrections.CORRECTED_WINDOWS_SQL),
     "report_delay": (reports.report_delay, reports.LATE_ARRIVALS_SKIP_FIRST_LINE_SQL),
     "report_air_time": (reports.report_air_time, reports.LATE_AIR_TIME_SKIP_FIRST_LINE_SQL),
     "report_delay_table": (reports.report_delay_table, reports.DELAY_TABLE_ROWS_SQL),

@@ -196,3 +196,38 @@ def test_ingest_lands_valid_records_and_rejects(spark, scratch):
     assert rejects == ["too_few_fields", "too_few_fields"]
     ingest.start_ingest(spark, landing, table, checkpoint).awaitTermination()
     assert ingest.ingested_records(spark, table).count() == 1
+
+
+def test_alerts_survive_a_restart_and_count_first_deliveries(spark, scratch):
+    from tarmac.streaming import alerts
+
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "alerts")
+    usual = spark.createDataFrame([("LAX", 10), ("JFK", -5)], "airport string, usual_delay bigint")
+    batches = [
+        [_delivery(1, 1, 1, 11), _delivery(2, 2, 2, 10), _delivery(3, 3, 3, 0, dest="JFK"), _delivery(4, 4, 4, 99, dest="NEW"), _delivery(5, 5, 5, 1, value=b"\xff")],
+        [_delivery(1, 1, 6, 11, attempt=2), _delivery(2, 2, 7, 50, attempt=2), _delivery(6, 1, 8, 1, dest="JFK")],
+        [_delivery(6, 1, 9, 1, dest="JFK", attempt=2)],
+    ]
+    for i, rows in enumerate(batches):
+        _land(spark, src, f"part{i}", rows)
+        result = alerts.alert_on_delays(spark, topic.read_topic_stream(spark, src, max_files_per_trigger=1), usual, out)
+    got = sorted((r.message_id, int((r.publish_time - EPOCH).total_seconds()), r.airport, r.arr_delay, r.usual_delay) for r in result.collect())
+    assert got == [(1, 1, "LAX", 11, 10), (6, 1, "JFK", 1, -5)]
+    assert [(r.message_id, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [(5, "not_utf8")]
+
+
+def test_corrections_add_what_was_dropped_and_are_published_once(spark, scratch):
+    from tarmac.streaming import corrections
+
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "report")
+    more = [[_delivery(9, 3, 200, 4), _delivery(10, 101, 201, 6, dest="JFK")], [_delivery(11, 4, 202, 5), _delivery(12, 1, 203, 7, dest="JFK"), _delivery(13, 400, 204, 0)]]
+    for i, rows in enumerate([*DRAINS, *more]):
+        _land(spark, src, f"part{i}", rows)
+        stream = topic.read_topic_stream(spark, src, max_files_per_trigger=1)
+        jobs.watermarked_report(spark, stream, out, arrival.TUMBLING_5S, publish=True, finish=i == 4)
+        result = corrections.publish_corrections(spark, out, f"{scratch}/corrections")
+    got = sorted((r.airport, r.published_count, r.published_minutes, r.complete_count, r.complete_minutes) for r in result.collect())
+    assert got == [("JFK", 0, 0, 1, 7), ("LAX", 2, 20, 5, 39)]
+    published = spark.read.parquet(f"{scratch}/corrections").count()
+    corrections.publish_corrections(spark, out, f"{scratch}/corrections")
+    assert spark.read.parquet(f"{scratch}/corrections").count() == published
