@@ -17,6 +17,8 @@ once.  So every pair is either compared or already in one group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -154,19 +156,30 @@ def _similar(pairs: DataFrame, signatures: DataFrame, documents: DataFrame, word
 
 
 def _buckets(signatures: DataFrame, percent: int) -> DataFrame:
-    """(bucket, doc_id): sets of documents that share a shingle of their shortest prefixes.
+    """(bucket, doc_id, n_shingles): sets of documents that share a shingle of their shortest prefixes and may be of similar size.
 
-    Copies of a passage share many shingles; equal sets are one bucket.
+    Sizes fall into bands so wide that similar sets lie in the same or in
+    neighbouring ones, and each bucket covers two bands.  So a passage that
+    texts of all lengths repeat doesn't bring them all together.  Copies of a
+    passage share many shingles; equal sets are one bucket.
     """
-    same = Window.partitionBy("token")
     shortest = F.col("n_shingles") - F.floor((percent * F.col("n_shingles") + 99) / 100) + 1
-    members = signatures.select(F.explode(F.slice("prefix", 1, shortest.cast("int"))).alias("token"), "doc_id").select(
+    tokens = signatures.select(F.explode(F.slice("prefix", 1, shortest.cast("int"))).alias("token"), "doc_id", "n_shingles")
+    several = lambda group: F.min("doc_id").over(group) < F.max("doc_id").over(group)
+    shared = tokens.withColumn("shared", several(Window.partitionBy("token"))).where("shared")
+
+    # A little wider than the ratio of similar sizes, so that rounding can't part them.
+    band = F.floor(F.log("n_shingles") / (1.000001 * math.log(100 / percent))) if percent < 100 else F.col("n_shingles")
+    same = Window.partitionBy("token", "band")
+    members = shared.select("token", "doc_id", "n_shingles", F.explode(F.array(band, band + 1)).alias("band")).select(
         "doc_id",
-        (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"),
+        "n_shingles",
+        several(same).alias("shared"),
         F.bit_xor(F.xxhash64("doc_id")).over(same).alias("bucket"),
         F.count("*").over(same).alias("size"),
     )
-    return materialize(members.where("shared").select(F.xxhash64("bucket", "size").alias("bucket"), "doc_id").distinct(), "buckets")
+    members = members.where("shared").select(F.xxhash64("bucket", "size").alias("bucket"), "doc_id", "n_shingles")
+    return materialize(members.distinct(), "buckets")
 
 
 def _still_apart(buckets: DataFrame, components: DataFrame) -> tuple[DataFrame, int]:
@@ -185,10 +198,11 @@ def _still_apart(buckets: DataFrame, components: DataFrame) -> tuple[DataFrame,
     return left, int(pairs.agg(F.sum("pairs")).first()[0] or 0)
 
 
-def _first_with_others(members: DataFrame) -> DataFrame:
-    """(a, b): each bucket's first member with those of other groups."""
-    first = members.where("place = 1").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("component_a"))
-    met = first.join(members, "bucket").where("component_a <> component")
+def _first_with_others(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each bucket's first member with those of other groups and similar size."""
+    first = members.where("place = 1").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("component_a"), F.col("n_shingles").alias("n_a"))
+    close = 100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles")
+    met = first.join(members, "bucket").where((F.col("component_a") != F.col("component")) & close)
     return met.select("a", F.col("doc_id").alias("b"))
 
 
@@ -212,6 +226,7 @@ def _common(lists: pa.ListArray) -> np.ndarray:
 
 def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar members of each bucket, without listing all pairs."""
+    block = ["bucket", "low", "high"]
 
     def choose(table: pa.Table) -> pa.Table:
         """Members that share enough of their prefixes with one of another group."""
@@ -219,7 +234,7 @@ def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFr
         likely = _common(table["prefix"].combine_chunks()) >= np.minimum(level[:, None], level[None, :])
         likely &= 100 * np.minimum(size[:, None], size[None, :]) >= percent * np.maximum(size[:, None], size[None, :])
         likely &= group[:, None] != group[None, :]
-        return table.select(["bucket", "low", "high", "doc_id"]).filter(pa.array(likely.any(axis=1)))
+        return table.select([*block, "doc_id"]).filter(pa.array(likely.any(axis=1)))
 
     def compare(table: pa.Table) -> pa.Table:
         lists = table["shingles"].combine_chunks()
@@ -240,12 +255,14 @@ def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFr
     others = F.explode(F.sequence(F.lit(0), "sides")).alias("other")
     placed = members.select("bucket", "doc_id", "component", side.alias("side"), sides.alias("sides")).select("*", others)
     blocks = placed.select("bucket", "doc_id", "component", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    block = ["bucket", "low", "high"]
     signed = blocks.join(signatures.select("doc_id", "n_shingles", "level", "prefix"), "doc_id")
     chosen = signed.groupBy(*block).applyInArrow(choose, "bucket long, low int, high int, doc_id long")
+    # Documents that share many prefix shingles are chosen together in many buckets; once is enough.
+    same = Window.partitionBy(*block)
+    chosen = chosen.select("doc_id", F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(same), F.count("*").over(same)).alias("chosen")).distinct()
     chosen = materialize(chosen, "likely")
     shingles = _shingles_of(documents, materialize(chosen.select("doc_id").distinct(), "likely-ids"), words)
-    return chosen.join(shingles, "doc_id").groupBy(*block).applyInArrow(compare, "a long, b long")
+    return chosen.join(shingles, "doc_id").groupBy("chosen").applyInArrow(compare, "a long, b long")
 
 
 def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -266,8 +283,8 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     before, (left, apart) = None, _still_apart(buckets, components)
     while apart:
         if before is None or apart < before / 2:
-            links = _similar(_first_with_others(left), signatures, documents, words, percent)
-            rest = left.where("place > 1").select("bucket", "doc_id")
+            links = _similar(_first_with_others(left, percent), signatures, documents, words, percent)
+            rest = left.where("place > 1").select("bucket", "doc_id", "n_shingles")
         else:
             links, rest = _compare_blocks(left, signatures, documents, words, percent), None
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
