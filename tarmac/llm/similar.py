@@ -224,6 +224,27 @@ def _common(lists: pa.ListArray) -> np.ndarray:
     return common
 
 
+def _regroup(chosen: DataFrame) -> DataFrame:
+    """(chosen, doc_id): groups in which all documents of each set in ``chosen`` meet, with fewer rows.
+
+    Documents that many overlapping sets hold would be moved once for each.
+    Where it takes fewer rows, all sets that hang together become one group,
+    or one for each two blocks of it.
+    """
+    first = F.min("doc_id").over(Window.partitionBy("chosen"))
+    families = connect(chosen.select(first.alias("a"), F.col("doc_id").alias("b"))).toDF("doc_id", "family")
+    placed = chosen.join(families, "doc_id")
+    sizes = placed.groupBy("family").agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("documents"))
+    sides = F.ceil(F.col("documents") / BLOCK).cast("int")
+    sizes = sizes.select("family", sides.alias("sides"), (F.col("documents") * sides <= F.col("rows")).alias("together"))
+    apart = placed.join(sizes.where("NOT together"), "family", "left_semi").select("chosen", "doc_id")
+    side = ((F.row_number().over(Window.partitionBy("family").orderBy("doc_id")) - 1) / BLOCK).cast("int")
+    blocks = families.join(sizes.where("together"), "family").select("family", "doc_id", side.alias("side"), "sides")
+    blocks = blocks.select("*", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
+    pair = F.xxhash64("family", F.least("side", "other"), F.greatest("side", "other"))
+    return apart.unionByName(blocks.select(pair.alias("chosen"), "doc_id"))
+
+
 def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar members of each bucket, without listing all pairs."""
     block = ["bucket", "low", "high"]
@@ -260,7 +281,7 @@ def _compare_blocks(members: DataFrame, signatures: DataFrame, documents: DataFr
     # Documents that share many prefix shingles are chosen together in many buckets; once is enough.
     same = Window.partitionBy(*block)
     chosen = chosen.select("doc_id", F.xxhash64(F.bit_xor(F.xxhash64("doc_id")).over(same), F.count("*").over(same)).alias("chosen")).distinct()
-    chosen = materialize(chosen, "likely")
+    chosen = materialize(_regroup(materialize(chosen, "likely")), "regrouped")
     shingles = _shingles_of(documents, materialize(chosen.select("doc_id").distinct(), "likely-ids"), words)
     return chosen.join(shingles, "doc_id").groupBy("chosen").applyInArrow(compare, "a long, b long")
 
