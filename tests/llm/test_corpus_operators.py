@@ -2,13 +2,17 @@
 
 import hashlib
 import json
+import math
+import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tarmac.llm import chat, contamination, exact, fuse, html, mixture, passages, quality, similar, tokens, toxicity
 from tarmac.llm.components import connect
@@ -200,6 +204,28 @@ def test_pieces_that_end_words_match_only_there(tmp_path):
     assert [counter.count(w) for w in (b"ab", b"abab", b"abc", b"abca")] == [1, 3, 2, 2]
 
 
+def test_words_follow_the_rule_of_the_vocabulary(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    model = Tokenizer.from_file(path)
+    names = {n for n in model.get_vocab() if not n.startswith("<|")}
+    texts = ["It's 2024... DON'T!?", "cafe\u0301 \u00c9t\u00c9", "\u039f\u0394\u039f\u03a3 x_y", "a\x1cb\u200bc", "we'll  \n pay 1,250.50$", "", None]
+
+    def greedy(word: str) -> int:
+        """Pieces of a word, whose last letter and its end count as one."""
+        n = 0
+        while word:
+            ends = [word + "</w>"] if word + "</w>" in names else []
+            piece = next(iter(ends + [word[:i] for i in range(len(word) - 1, 0, -1) if word[:i] in names]))
+            word, n = word[len(piece.removesuffix("</w>")) :], n + 1
+        return n
+
+    words = [[w for w, _ in model.pre_tokenizer.pre_tokenize_str(model.normalizer.normalize_str(t or ""))] for t in texts]
+    expected = [(i if i else None, len(ws), sum(map(greedy, ws))) for i, ws in enumerate(words)]
+    documents = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = tokens.count_tokens(documents, tokens.load_pieces(path), tokens.load_word_rule(path))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def repeated_words(rows, n=50):
     """Word positions of each text that lie in ``n`` words standing somewhere else too."""
     words = {i: [w for w in re.split(SPACE, low(text)) if w] for i, text, *_ in rows}
@@ -281,6 +307,44 @@ def test_names_of_enclosing_elements_keep_the_article(spark):
     assert page_texts(spark, pages) == ["Title\n\nText"] * 4
 
 
+def test_menus_inside_articles_go_by_their_variety(spark):
+    # Invented pages whose article also encloses a menu and a teaser, without any telling name.
+    page = "<article><div><a>Home</a> <a>Contact</a></div><div><h1>News</h1><p>Story {0}</p><p>Staff writer</p></div></article><article><h2>Best of</h2>Read on</article>"
+    assert page_texts(spark, [page.format(i) for i in range(5)]) == [f"News\n\nStory {i}\n\nStaff writer" for i in range(5)]
+
+
+def test_repeated_articles_beside_changing_text_are_no_articles(spark):
+    page = "<body><article>We use cookies</article><div><h1>News</h1><div><p>Story {0}</p></div></div><div>Imprint</div></body>"  # invented
+    assert page_texts(spark, [page.format(i) for i in range(3)]) == [f"Story {i}" for i in range(3)]
+
+
+def test_comments_and_closed_drawings(spark):
+    # Invented pages.
+    pages = [
+        '<article><div class="comments-open"><p>One</p></div><div class="comment-list">Me too</div><section id="user-comments">First</section></article>',
+        '<article><svg class="i"/><p>Two</p><svg><path d="M0"/><text>x</text></svg></article>',
+        '<div class="comments"><article><p>Three</p></article></div>',
+    ]
+    assert page_texts(spark, pages) == ["One", "Two", "Three"]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    page = "".join(f"<div>{i}" for i in range(5000))
+    start = time.process_time()
+    elements, blocks = html.read_page(page)
+    assert len(blocks) == 5000 and len(html._branches(elements, blocks)) == 5001
+    assert html.main_text(page, set()).split() == [str(i) for i in range(5000)]
+    assert time.process_time() - start < 5
+
+
+def test_importance_is_entropy_over_different_pages(spark):
+    texts = ["a", "a", "b", "c", "c", "c"]
+    pages = [(i, "http://a.example/", f"<div>{text}</div><p>{i}</p>") for i, text in enumerate(texts)] + [(9, "http://a.example/", "<div>a</div><p>0</p>")]
+    found = html.node_importance(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    entropy = -sum(n / 6 * math.log(n / 6) for n in (2, 1, 3)) / math.log(6)
+    assert sorted(r.importance for r in found) == pytest.approx([(1 + 5 * entropy) / 6, 1])
+
+
 @pytest.mark.parametrize(("label", "train", "score"), [("toxic", toxicity.train_toxicity, toxicity.score_toxicity), ("quality", quality.train_quality, quality.score_quality)])
 def test_classifiers_on_held_out_documents(spark, data_root, nothing, label, train, score):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
