@@ -89,7 +89,7 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
-    return tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokens.load_pieces())
+    return tokens.count_tokens(read_table(spark, tables_dir, "documents"), tokens.load_pieces(), tokens.load_word_rule())
 
 
 def find_repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

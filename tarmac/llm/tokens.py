@@ -10,26 +10,62 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import unicodedata
+from typing import NamedTuple
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
-_WORD = re.compile(r"\w+|[^\w\s]")
 _KNOWN_WORDS = 500_000
 _WORD_END = "</w>"
 _LAST = 256  # added to the last byte of a word
 
 
+class WordRule(NamedTuple):
+    """How texts are cut into words before words are cut into pieces."""
+
+    pattern: str = r"\w+|[^\w\s]"
+    form: str | None = None  # Unicode normal form
+    lower: bool = True
+
+    def split(self, text: str) -> list[str]:
+        if self.form:
+            text = unicodedata.normalize(self.form, text)
+        if self.lower:
+            text = text.replace("\u03a3", "\u03c3").lower()  # a sigma is the same letter at the end of a word
+        return regex.findall(self.pattern, text)
+
+
+def _read(path: str | None) -> dict:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return json.load(file)
+
+
+def load_word_rule(path: str | None = None) -> WordRule:
+    """The word rule of a ``tokenizers`` file whose pattern says what words are; the default file is that of ``load_pieces``."""
+    model = _read(path)
+
+    def steps(part: dict | None) -> dict[str, dict]:
+        part = part or {}
+        parts = part.get("normalizers") or part.get("pretokenizers") or [part]
+        return {p.get("type"): p for p in parts}
+
+    changes, cuts = steps(model.get("normalizer")), steps(model.get("pre_tokenizer"))
+    # Without "invert", a pattern says what lies between words.
+    if not cuts.get("Split", {}).get("invert"):
+        raise ValueError("the file has no pattern for words")
+    form = next((f for f in ("NFC", "NFD", "NFKC", "NFKD") if f in changes), None)
+    return WordRule(cuts["Split"]["pattern"]["Regex"], form, "Lowercase" in changes)
+
+
 def load_pieces(path: str | None = None) -> list[tuple[int, ...]]:
     """The pieces of a byte-level ``tokenizers`` file with word ends, as symbols.
 
     Defaults to ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR.
     Symbols are bytes; where a piece ends a word, its last one is 256 higher.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)
+    model = _read(path)
     special = {t["content"] for t in model.get("added_tokens", ())}
     # Byte-level files write printable bytes as themselves and the others as characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -97,11 +133,12 @@ class PieceCounter:
         return total
 
 
-def count_tokens(documents: DataFrame, pieces: list[bytes]) -> DataFrame:
-    """(doc_id, n_words, n_tokens) of every document's whole text.
+def count_tokens(documents: DataFrame, pieces: list[bytes] | list[tuple[int, ...]], words: WordRule = WordRule()) -> DataFrame:
+    """(doc_id, n_words, n_tokens) of every row's whole text, also of rows that lack or repeat a doc_id.
 
-    Words are runs of letters, digits and underscores in lower case, and every
-    other visible character by itself.  Null and empty texts count 0.
+    Without a rule of the vocabulary's own, words are runs of letters, digits
+    and underscores in lower case, and every other visible character by itself.
+    Null and empty texts count 0.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(PieceCounter(pieces)))
 
@@ -118,8 +155,8 @@ def count_tokens(documents: DataFrame, pieces: list[bytes]) -> DataFrame:
 
         known = Known()
         for batch in batches:
-            words = (_WORD.findall((t or "").lower()) for t in batch["text"].to_pylist())
-            sizes = [(len(ws), sum(map(known.__getitem__, ws))) for ws in words]
+            split = (words.split(t or "") for t in batch["text"].to_pylist())
+            sizes = [(len(ws), sum(map(known.__getitem__, ws))) for ws in split]
             columns = [batch["doc_id"], pa.array([a for a, _ in sizes], pa.int64()), pa.array([b for _, b in sizes], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens"])
 
