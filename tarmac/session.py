@@ -12,10 +12,12 @@ folder created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -90,14 +92,40 @@ def fresh_table_name(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+# Folders that ``materialize`` has written inside the innermost ``passing_tables``.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextlib.contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside this block, once it ends well.
+
+    What is needed afterwards has to be written with ``keep``; it must not read
+    the others any more.
+    """
+    written: list[str] = []
+    outer = _passing.set(written)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+    context = spark.sparkContext
+    for path in written:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df, name: str, keep: bool = False):
     """Write ``df`` once as Parquet under the scratch root and return it read back.
 
     This cuts the lineage at a written table in the shared checkpoint
     folder, so every later use reads the stored rows instead of recomputing
     them (``DataFrame.checkpoint`` on an uncached plan computes it twice).
+    Inside ``passing_tables``, the table lasts until that ends, or longer with ``keep``.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
+    if not keep and (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
