@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import contamination, exact, mixture, quality, similar
 from tarmac.llm.queries import DECISION_SCORE, read_table
-from tarmac.session import configure, materialize
+from tarmac.session import configure, materialize, passing_tables
 
 
 _MIX = ["size", "source_size", "target", "taken"]
@@ -46,13 +46,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of exact copies."""
     configure(spark)
-    return _keep(docs, exact.find_copies(_named(docs)).where("kept"))
+    with passing_tables(spark):
+        kept = materialize(exact.find_copies(_named(docs)).where("kept").select("doc_id"), "kept", keep=True)
+    return _keep(docs, kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     configure(spark)
-    return _keep(docs, similar.group_similar(_named(docs), words=5, percent=80).where("doc_id = component_id"))
+    with passing_tables(spark):
+        groups = similar.group_similar(_named(docs), words=5, percent=80)
+        kept = materialize(groups.where("doc_id = component_id").select("doc_id"), "kept", keep=True)
+    return _keep(docs, kept)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

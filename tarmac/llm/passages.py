@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.ids import fill_ids, given_id
 from tarmac.llm.words import hash_texts, mix, ngram_hashes
 from tarmac.session import materialize
 
@@ -101,8 +102,10 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     by passages of at least ``MIN_WORDS`` words that also stand somewhere else,
     in this document or another; ``n_repeated`` counts their words.  Case
     doesn't matter.  Documents without such passages, null and short texts
-    have no row.
+    have no row.  Rows that repeat a doc_id share one row, with the spans of all
+    their texts; so do equal texts without doc_id, whose doc_id stays null.
     """
+    documents = fill_ids(documents)
     anchors = _anchors(documents)
     # What is repeated is written first, so that Spark can split the joins where one phrase is very common.
     common = materialize(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "common")
@@ -110,4 +113,5 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     windows = _windows(documents, wanted)
     repeated = materialize(windows.groupBy("window").count().where("count > 1").select("window"), "repeated")
     places = windows.join(repeated, "window", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-    return places.mapInArrow(_join_up, "doc_id long, spans array<array<int>>, n_repeated long")
+    spans = places.mapInArrow(_join_up, "doc_id long, spans array<array<int>>, n_repeated long")
+    return spans.select(given_id(), "spans", "n_repeated")

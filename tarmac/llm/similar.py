@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connect
+from tarmac.llm.ids import fill_ids, given_id
 from tarmac.llm.words import hash_texts, mix, shingle_set
-from tarmac.session import materialize
+from tarmac.session import materialize, passing_tables
 
 LEVELS = (1 / 16, 1 / 8, 1 / 4)  # prefix shingles to share, as parts of those that similar sets share
 # Frequent shingles whose counts steer the order of prefixes; others count as rare.
@@ -293,27 +294,31 @@ def group_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> Da
     words as one shingle if it has fewer.  Documents link when
     100 * intersection >= ``percent`` * union; ``component_id`` is the
     smallest doc_id that links lead to.  Null texts and texts without words
-    link with nothing.
+    link with nothing.  Rows that repeat a doc_id count as one document.  Rows
+    without doc_id link like all others; where only such rows hang together,
+    component_id is a made-up number of 2^62 or more.
     """
+    spark, documents = documents.sparkSession, fill_ids(documents)
     signatures = _signatures(documents, words, percent)
     # Equal sets are one class from here on, whatever their number.
     classes = signatures.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    buckets = _buckets(signatures.join(classes.select("doc_id"), "doc_id", "left_semi"), percent)
-
-    components = documents.sparkSession.createDataFrame([], "node long, component long")
-    before, (left, apart) = None, _still_apart(buckets, components)
-    while apart:
-        if before is None or apart < before / 2:
-            links = _similar(_first_with_others(left, percent), signatures, documents, words, percent)
-            rest = left.where("place > 1").select("bucket", "doc_id", "n_shingles")
-        else:
-            links, rest = _compare_blocks(left, signatures, documents, words, percent), None
-        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        components = materialize(connect(links.unionByName(known)), "components")
-        if rest is None:
-            break
-        before, (left, apart) = apart, _still_apart(rest, components)
+    components = spark.createDataFrame([], "node long, component long")
+    with passing_tables(spark):
+        buckets = _buckets(signatures.join(classes.select("doc_id"), "doc_id", "left_semi"), percent)
+        before, (left, apart) = None, _still_apart(buckets, components)
+        while apart:
+            with passing_tables(spark):
+                if before is None or apart < before / 2:
+                    links = _similar(_first_with_others(left, percent), signatures, documents, words, percent)
+                    rest = left.where("place > 1").select("bucket", "doc_id", "n_shingles")
+                else:
+                    links, rest = _compare_blocks(left, signatures, documents, words, percent), None
+                known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                components = materialize(connect(links.unionByName(known)), "components", keep=True)
+            if rest is None:
+                break
+            before, (left, apart) = apart, _still_apart(rest, components)
 
     named = signatures.join(classes.withColumnRenamed("doc_id", "first"), "set_key", "left")
     named = named.join(components.withColumnRenamed("node", "first"), "first", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+    return named.select(given_id(), "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))

@@ -104,6 +104,20 @@ def test_similar_documents(documents, nothing, rows, words, percent):
     assert similar.group_similar(nothing, words, percent).count() == 0
 
 
+def test_rows_without_id_are_compared_too(spark):
+    rng = random.Random(5)
+    text, other = invent(rng, 60), invent(rng, 60)
+    near = text.rsplit(" ", 1)[0]
+    rows = [(None, text), (1, text), (2, near), (None, near), (None, other), (None, other), (3, None), (None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in similar.group_similar(documents).collect()))
+    assert [g[2] for g in groups if g[0]] == [1, 1, 3]
+    unnamed = [g for g in groups if not g[0]]
+    assert sorted(g[2] for g in unnamed)[:2] == [1, 1] and len({g[2] for g in unnamed}) == 3
+    found = sorted((r.doc_id or 0, r.spans, r.n_repeated) for r in passages.find_repeated_passages(documents).collect())
+    assert found == [(0, [[0, 59]], 59), (0, [[0, 60]], 60), (0, [[0, 60]], 60), (1, [[0, 60]], 60), (2, [[0, 59]], 59)]
+
+
 def test_blocks_find_the_same_groups(spark, documents, monkeypatch):
     groups = defaultdict(set)
     for r in similar.group_similar(documents, 3, 90).collect():
